@@ -25,7 +25,7 @@ def read_landing(spark: SparkSession, path: str, root: str | None = None) -> Dat
     Spark's path-not-found error, as a load of a day without files must.
     """
     root = (root or path).rstrip("/")
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     full = F.col("_metadata.file_path")
     # Keys are the path below the root, e.g. raw/2026/01/01/top_100_crypto_000432.json.
     key = F.regexp_extract(full, r"(raw/\d{4}/\d{2}/\d{2}/[^/]+)$", 1)
