@@ -16,10 +16,17 @@ from marketlake.schemas import SILVER_COLUMNS
 HOUR_MICROS = 3600 * MICROS_PER_SECOND
 
 
+# Final tie-breakers after the documented order, so that rows tied on it are
+# always resolved the same way and re-runs give identical tables.
+TIE_BREAK = ["symbol", "name", "price_usd", "market_cap_usd", "volume_24h"]
+
+
 def _keep_first(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """One row per key: the first by ``order``.  A ``row_number() = 1`` filter is
-    trimmed per input split before the shuffle, so a hot key ships one row per split."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+    """One row per key: the first by ``order``, then by the remaining value columns.
+
+    A ``row_number() = 1`` filter is trimmed per input split before the
+    shuffle, so a hot key ships one row per split."""
+    w = Window.partitionBy(*keys).orderBy(*order, *[F.col(c).asc_nulls_first() for c in TIE_BREAK])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -1,7 +1,7 @@
 -- Assets entering or leaving the top-100 universe since the previous snapshot date.
 WITH latest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY coin_id, snapshot_date ORDER BY snapshot_ts DESC, processed_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY coin_id, snapshot_date ORDER BY snapshot_ts DESC, processed_at DESC, symbol ASC NULLS FIRST, name ASC NULLS FIRST, price_usd ASC NULLS FIRST, market_cap_usd ASC NULLS FIRST, volume_24h ASC NULLS FIRST) AS rn
     FROM price_history WHERE coin_id IS NOT NULL) WHERE rn = 1),
 u AS (
   SELECT snapshot_date, coin_id FROM (

@@ -1,16 +1,21 @@
 """Every ready-made run equals its reference SQL, evaluated by DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from marketlake.plans import reference, runs
 from tests.compare import duck, same_rows
 
 NAMES = sorted(reference.reference_sql())
+DATASETS = ["sf0.01", "odd"]
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", NAMES)
-def test_run_matches_reference_sql(spark, sf001, name):
-    df = getattr(runs, name)(spark, sf001)
-    expected = duck(sf001).execute(reference.reference_sql()[name]).fetchall()
+def test_run_matches_reference_sql(spark, data_root, dataset, name):
+    tables = os.path.join(data_root, dataset)
+    df = getattr(runs, name)(spark, tables)
+    expected = duck(tables).execute(reference.reference_sql()[name]).fetchall()
     ok, why = same_rows(df.collect(), expected)
     assert ok, f"{name}: {why}"
