@@ -82,9 +82,16 @@ def partition_audit(prices: DataFrame) -> DataFrame:
     )
 
 
+# White space trimmed from symbols: the characters Python's str.isspace() accepts.
+WHITESPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def normalized_symbol(symbol):
     """Symbol compared without case and surrounding white space."""
-    return F.lower(F.regexp_replace(symbol, r"(?U)^\s+|\s+$", ""))
+    return F.lower(F.btrim(symbol, F.lit(WHITESPACE)))
 
 
 def symbol_renames(prices: DataFrame) -> DataFrame:
@@ -101,12 +108,12 @@ def symbol_renames(prices: DataFrame) -> DataFrame:
         order_key(F.col("snapshot_ts"), F.col("processed_at")).alias("_order"),
         _hour_bucket(F.col("snapshot_ts")).alias("_bucket"),
     )
-    prev = previous_value(rows, "coin_id", "_order", "sym", "_bucket")
-    changes = (
-        rows.groupBy("coin_id", "_order")
-        .agg(F.max("sym").alias("sym"), F.min("snapshot_ts").alias("snapshot_ts"))
-        .join(prev, ["coin_id", "_order"])
-        .where(F.col("prev").isNotNull() & (F.col("prev") != F.col("sym")))
+    # One row per (asset, fetch, load run); rows tied on it are read as one symbol.
+    keys = rows.groupBy("coin_id", "_bucket", "_order").agg(
+        F.max("sym").alias("sym"), F.min("snapshot_ts").alias("snapshot_ts")
+    )
+    changes = previous_value(keys, "coin_id", "_order", "sym", "_bucket", unique=True).where(
+        F.col("prev").isNotNull() & (F.col("prev") != F.col("sym"))
     )
     return changes.select(
         "coin_id",

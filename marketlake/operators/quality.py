@@ -61,25 +61,30 @@ def previous_value(
     order: str,
     value: str,
     bucket: str,
+    unique: bool = False,
 ) -> DataFrame:
     """For each distinct (key, order): the latest non-NULL ``value`` at a strictly earlier order.
 
-    Rows are first reduced to one per (key, order).  The search then runs in
-    two levels so no single asset's history lands in one task: within each
-    (key, bucket) - bucket being a coarse, order-monotone slice such as the
-    hour - and, for the first rows of a bucket, from the last value of the
-    preceding buckets of that key.  Returns key, order, ``prev``.
+    Unless ``unique`` says rows are already one per (key, order), they are
+    first reduced to one (largest value).  The search then runs in two levels
+    so no single asset's history lands in one task: within each (key, bucket)
+    - bucket being a coarse, order-monotone slice such as the hour - and, for
+    the first rows of a bucket, from the last value of the preceding buckets
+    of that key (a table of one row per key and bucket).  Returns the reduced
+    rows with ``prev`` added.
     """
-    per_order = rows.groupBy(key, bucket, order).agg(F.max(value).alias("_v"))
+    per_order = rows if unique else rows.groupBy(key, bucket, order).agg(F.max(value).alias(value))
     within = Window.partitionBy(key, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    per_order = per_order.withColumn("_prev_in", F.last("_v", ignorenulls=True).over(within))
+    per_order = per_order.withColumn("_prev_in", F.last(value, ignorenulls=True).over(within))
     bucket_last = per_order.groupBy(key, bucket).agg(
-        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col(order))).alias("_last")
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_last")
     )
     before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = bucket_last.select(key, bucket, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    return per_order.join(carry, [key, bucket], "left").select(
-        key, order, F.coalesce(F.col("_prev_in"), F.col("_carry")).alias("prev")
+    return (
+        per_order.join(carry, [key, bucket], "left")
+        .withColumn("prev", F.coalesce(F.col("_prev_in"), F.col("_carry")))
+        .drop("_prev_in", "_carry")
     )
 
 
@@ -98,7 +103,7 @@ def ffill_volume(prices: DataFrame) -> DataFrame:
         "_bucket", _hour_bucket(F.col("snapshot_ts"))
     )
     known = keyed.where(F.col("coin_id").isNotNull())
-    prev = previous_value(known, "coin_id", "_order", "volume_24h", "_bucket")
+    prev = previous_value(known, "coin_id", "_order", "volume_24h", "_bucket").select("coin_id", "_order", "prev")
     gaps = keyed.where(F.col("coin_id").isNotNull() & F.col("volume_24h").isNull())
     filled = gaps.join(prev, ["coin_id", "_order"], "left").withColumn("volume_24h", F.col("prev"))
     rest = keyed.where(F.col("coin_id").isNull() | F.col("volume_24h").isNotNull())
@@ -145,7 +150,7 @@ def clean_silver(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     keyed = kept.withColumn("_order", ntz_micros(F.col("snapshot_ts"))).withColumn(
         "_bucket", _hour_bucket(F.col("snapshot_ts"))
     )
-    prev = previous_value(keyed, "coin_id", "_order", "volume_24h", "_bucket")
+    prev = previous_value(keyed, "coin_id", "_order", "volume_24h", "_bucket").select("coin_id", "_order", "prev")
     gaps = keyed.where(F.col("volume_24h").isNull())
     filled = gaps.join(prev, ["coin_id", "_order"], "left").withColumn("volume_24h", F.col("prev"))
     clean = keyed.where(F.col("volume_24h").isNotNull()).select(*SILVER_COLUMNS).unionByName(

@@ -8,6 +8,7 @@ that a truncated or pretty-printed file is still one document.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def read_landing_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     return read_landing(spark, day_folder(root, day), root)
 
 
-def land_records(records: DataFrame, root: str) -> None:
+def land_records(records: DataFrame, root: str, parallel_days: int = 8) -> None:
     """Append bronze records as JSON lines under ``raw/YYYY/MM/DD`` of their fetch date.
 
     ``records`` holds ``object_key``, ``snapshot_ts`` and the bronze text
@@ -55,8 +56,10 @@ def land_records(records: DataFrame, root: str) -> None:
         "snapshot_ts",
         *BRONZE_FIELDS,
     )
+    # One value per fetch day: a bounded list.
     days = [r.fetch_date for r in staged.select("fetch_date").where("fetch_date IS NOT NULL").distinct().collect()]
-    for day in sorted(days):
+
+    def land_day(day: dt.date) -> None:
         (
             staged.where(F.col("fetch_date") == F.lit(day))
             .drop("fetch_date")
@@ -68,6 +71,11 @@ def land_records(records: DataFrame, root: str) -> None:
             .json(day_folder(root, day))
         )
 
+    # Each day is its own write job; running them side by side overlaps the
+    # per-file commit work that dominates small-file writes.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(days)))) as pool:
+        list(pool.map(land_day, sorted(days)))
+
 
 def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON-lines records under ``path`` with a fixed text schema."""
