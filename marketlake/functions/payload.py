@@ -64,14 +64,46 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def explode_elements(landed, keep: list[str]):
+def token_texts(body: Column, names: list[str]) -> Column:
+    """Per element, the named fields as Jackson renders them when read as text.
+
+    A JSON number comes back through a double here (``92732.0`` stays
+    ``92732.0``, ``0.0008`` becomes ``8.0E-4``), which tells whether the token
+    had a fraction; the variant keeps the digits but drops trailing zeros.
+    """
+    schema = "array<struct<" + ",".join(f"`{n}`:string" for n in names) + ">>"
+    return F.from_json(body, schema)
+
+
+def number_text(element: Column, tokens: Column, name: str) -> Column:
+    """A number field's text as written: the variant's digits, with '.0' restored
+    when the token had a fraction that the variant dropped (``92732.0``)."""
+    digits = field_text(element, name)
+    token = tokens[name]
+    had_fraction = token.rlike(r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?$") & token.rlike(r"[.eE]")
+    integral = digits.rlike(r"^-?[0-9]+$")
+    return F.when(
+        (json_kind(field(element, name)) == "number") & had_fraction & integral, F.concat(digits, F.lit(".0"))
+    ).otherwise(digits)
+
+
+def explode_elements(landed, keep: list[str], token_fields: list[str] | None = None):
     """One row per array element of each body, plus one row per corrupt body.
 
     Output columns: ``keep`` + ``pos`` (0-based, NULL for a corrupt body),
     ``element`` (variant, NULL for a corrupt body) and ``corrupt_body`` (the
     body of a corrupt file, else NULL).  Blank bodies and ``[]`` give no row.
+    With ``token_fields``, a ``tokens`` struct of those fields' text renderings
+    (see ``token_texts``) is added per element.
     """
     doc = parse_body(F.col("body"))
+    tokens = token_texts(F.col("body"), token_fields) if token_fields else None
+    extra = []
+    if tokens is not None:
+        empty = F.lit(None).cast(
+            "struct<" + ",".join(f"`{n}`:string" for n in token_fields) + ">"
+        )
+        extra = [empty.alias("tokens")]
     items = F.when(
         is_corrupt(F.col("body"), doc),
         F.array(
@@ -79,13 +111,17 @@ def explode_elements(landed, keep: list[str]):
                 F.lit(None).cast("int").alias("pos"),
                 F.lit(None).cast("variant").alias("element"),
                 F.col("body").alias("corrupt_body"),
+                *extra,
             )
         ),
     ).otherwise(
         F.transform(
             array_elements(doc),
             lambda x, i: F.struct(
-                i.alias("pos"), x.alias("element"), F.lit(None).cast("string").alias("corrupt_body")
+                i.alias("pos"),
+                x.alias("element"),
+                F.lit(None).cast("string").alias("corrupt_body"),
+                *([F.get(tokens, i).alias("tokens")] if tokens is not None else []),
             ),
         )
     )

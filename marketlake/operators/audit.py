@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.keys import fetch_ts, folder_date
-from marketlake.functions.payload import is_blank, is_corrupt, parse_body
+from marketlake.functions.payload import is_corrupt, parse_body
 from marketlake.functions.timecols import MICROS_PER_SECOND, ntz_micros, order_key, partition_date, utc_date
 from marketlake.operators.quality import _hour_bucket, previous_value
 
@@ -30,7 +30,7 @@ def late_files(landed: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(landed: DataFrame) -> DataFrame:
-    """Files whose body repeats, byte for byte, an earlier file's body.
+    """Files whose body repeats, byte for byte, an earlier file's body ('' and '[]' ignored).
 
     Bodies are compared by SHA-256 digest and length, so only fixed-size keys
     are shuffled.  The original of a group is the earliest landed file (then
@@ -38,7 +38,7 @@ def duplicate_payloads(landed: DataFrame) -> DataFrame:
     re-uploaded very many times cannot skew.
     """
     body = F.col("body")
-    keyed = landed.where(~is_blank(body) & (body != "[]")).select(
+    keyed = landed.where((body != "") & (body != "[]")).select(
         "file_id",
         "object_key",
         "landed_at",

@@ -13,6 +13,7 @@ from marketlake.functions.payload import (
     field,
     field_text,
     json_kind,
+    number_text,
 )
 from marketlake.schemas import BRONZE_FIELDS, BRONZE_NUMBER_FIELDS
 
@@ -27,11 +28,15 @@ def bronze_rows(landed: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     Blank bodies and ``[]`` give no row.
     """
     keep = list(keep)
-    elements = explode_elements(landed, keep=[*keep, "object_key"])
+    elements = explode_elements(landed, keep=[*keep, "object_key"], token_fields=BRONZE_NUMBER_FIELDS)
     el = F.col("element")
+    texts = [
+        (number_text(el, F.col("tokens"), f) if f in BRONZE_NUMBER_FIELDS else field_text(el, f)).alias(f)
+        for f in BRONZE_FIELDS
+    ]
     return elements.select(
         *keep,
-        *[field_text(el, f).alias(f) for f in BRONZE_FIELDS],
+        *texts,
         fetch_ts(F.col("object_key")).alias("snapshot_ts"),
         F.col("corrupt_body").alias("_corrupt_record"),
     )
