@@ -87,6 +87,22 @@ def number_text(element: Column, tokens: Column, name: str) -> Column:
     ).otherwise(digits)
 
 
+def spread(landed):
+    """Spread fetch bodies over the cluster's cores when they arrive in fewer input splits.
+
+    Decoding JSON is CPU-heavy and a small landing table can sit in a single
+    split; a round-robin repartition then lets every core decode.  Inputs that
+    already have at least one split per core (any large landing zone) are left
+    as they are, so no shuffle is added at scale.
+    """
+    if landed.isStreaming:
+        return landed
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        return landed.repartition(cores)
+    return landed
+
+
 def explode_elements(landed, keep: list[str], token_fields: list[str] | None = None):
     """One row per array element of each body, plus one row per corrupt body.
 
@@ -95,34 +111,37 @@ def explode_elements(landed, keep: list[str], token_fields: list[str] | None = N
     body of a corrupt file, else NULL).  Blank bodies and ``[]`` give no row.
     With ``token_fields``, a ``tokens`` struct of those fields' text renderings
     (see ``token_texts``) is added per element.
+
+    Each body is parsed once per parser: the parsed arrays are zipped by
+    position rather than indexed from inside the per-element lambda, which
+    would re-parse the body for every element.
     """
-    doc = parse_body(F.col("body"))
-    tokens = token_texts(F.col("body"), token_fields) if token_fields else None
-    extra = []
-    if tokens is not None:
-        empty = F.lit(None).cast(
-            "struct<" + ",".join(f"`{n}`:string" for n in token_fields) + ">"
-        )
-        extra = [empty.alias("tokens")]
-    items = F.when(
-        is_corrupt(F.col("body"), doc),
-        F.array(
-            F.struct(
-                F.lit(None).cast("int").alias("pos"),
-                F.lit(None).cast("variant").alias("element"),
-                F.col("body").alias("corrupt_body"),
-                *extra,
-            )
-        ),
-    ).otherwise(
-        F.transform(
-            array_elements(doc),
-            lambda x, i: F.struct(
+    landed = spread(landed)
+    body = F.col("body")
+    elements = array_elements(parse_body(body))
+    fields = [
+        F.lit(None).cast("int").alias("pos"),
+        F.lit(None).cast("variant").alias("element"),
+        body.alias("corrupt_body"),
+    ]
+    if token_fields:
+        token_type = "struct<" + ",".join(f"`{n}`:string" for n in token_fields) + ">"
+        fields.append(F.lit(None).cast(token_type).alias("tokens"))
+        zipped = F.arrays_zip(elements.alias("element"), token_texts(body, token_fields).alias("tokens"))
+        rows = F.transform(
+            zipped,
+            lambda z, i: F.struct(
                 i.alias("pos"),
-                x.alias("element"),
+                z["element"].alias("element"),
                 F.lit(None).cast("string").alias("corrupt_body"),
-                *([F.get(tokens, i).alias("tokens")] if tokens is not None else []),
+                z["tokens"].alias("tokens"),
             ),
         )
-    )
+    else:
+        rows = F.transform(
+            elements,
+            lambda x, i: F.struct(i.alias("pos"), x.alias("element"), F.lit(None).cast("string").alias("corrupt_body")),
+        )
+    # A valid array gives its elements; any other non-blank body is corrupt; blank gives nothing.
+    items = F.coalesce(rows, F.when(~is_blank(body), F.array(F.struct(*fields))))
     return landed.select(*keep, F.inline(items))

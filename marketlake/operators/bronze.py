@@ -18,7 +18,7 @@ from marketlake.functions.payload import (
 from marketlake.schemas import BRONZE_FIELDS, BRONZE_NUMBER_FIELDS
 
 
-def bronze_rows(landed: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
+def bronze_rows(landed: DataFrame, keep: list[str] | tuple = (), exact_numbers: bool = True) -> DataFrame:
     """Decode landed files (``object_key``, ``body``) into bronze rows.
 
     One row per element of a valid array; the six asset fields as their JSON
@@ -26,14 +26,22 @@ def bronze_rows(landed: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     absent); ``snapshot_ts`` from the object key.  A non-blank body that is not
     valid JSON gives one all-NULL row with ``_corrupt_record`` = the body.
     Blank bodies and ``[]`` give no row.
+
+    ``exact_numbers=False`` skips the second parse that restores a dropped
+    ``.0`` in number text; the numbers' values are the same, so loads that
+    only type the text into doubles use it.
     """
     keep = list(keep)
-    elements = explode_elements(landed, keep=[*keep, "object_key"], token_fields=BRONZE_NUMBER_FIELDS)
     el = F.col("element")
-    texts = [
-        (number_text(el, F.col("tokens"), f) if f in BRONZE_NUMBER_FIELDS else field_text(el, f)).alias(f)
-        for f in BRONZE_FIELDS
-    ]
+    if exact_numbers:
+        elements = explode_elements(landed, keep=[*keep, "object_key"], token_fields=BRONZE_NUMBER_FIELDS)
+        texts = [
+            (number_text(el, F.col("tokens"), f) if f in BRONZE_NUMBER_FIELDS else field_text(el, f)).alias(f)
+            for f in BRONZE_FIELDS
+        ]
+    else:
+        elements = explode_elements(landed, keep=[*keep, "object_key"])
+        texts = [field_text(el, f).alias(f) for f in BRONZE_FIELDS]
     return elements.select(
         *keep,
         *texts,

@@ -90,7 +90,7 @@ def schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = read_fetch_files(spark, tables_dir)
-    return audit.batch_check(bronze.bronze_rows(landed, keep=["object_key"]), landed)
+    return audit.batch_check(bronze.bronze_rows(landed, keep=["object_key"], exact_numbers=False), landed)
 
 
 def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows of all landed files typed into silver rows, stamped with a fixed run time."""
     landed = read_fetch_files(spark, tables_dir)
-    return silver.to_silver(bronze.bronze_rows(landed), instant_literal(RUN_AT))
+    return silver.to_silver(bronze.bronze_rows(landed, exact_numbers=False), instant_literal(RUN_AT))
 
 
 # ---------------------------------------------------------------- silver

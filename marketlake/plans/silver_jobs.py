@@ -34,7 +34,7 @@ def load_batch(landed: DataFrame, run_at: dt.datetime, partition: str = "snapsho
     row) or ``"folder"`` (the folder the file sits in, as a load of that day
     writes it).
     """
-    bronze = bronze_rows(landed, keep=["object_key"])
+    bronze = bronze_rows(landed, keep=["object_key"], exact_numbers=False)
     part = folder_date(F.col("object_key")) if partition == "folder" else None
     return to_silver(bronze, instant_literal(run_at), part)
 
@@ -58,7 +58,8 @@ def silver_load(
     day_files = landed_on(landed, as_of)
     if day_files.isEmpty():
         raise FileNotFoundError(f"no landed files for {as_of}")
-    batch = to_silver(bronze_rows(day_files, keep=["object_key"]), instant_literal(run_at), F.lit(as_of))
+    bronze = bronze_rows(day_files, keep=["object_key"], exact_numbers=False)
+    batch = to_silver(bronze, instant_literal(run_at), F.lit(as_of))
     require_valid_rows(batch, f"load of {as_of}")
     write_silver(batch, silver_path, mode="replace")
     return read_silver(spark, silver_path).where(partition_filter(as_of))

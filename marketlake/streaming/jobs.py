@@ -39,7 +39,7 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def silver_rows_of_files(files: DataFrame) -> DataFrame:
     """Silver rows of landed files, stamped with the micro-batch time, partitioned by snapshot date."""
-    return to_silver(bronze_rows(files), F.current_timestamp())
+    return to_silver(bronze_rows(files, exact_numbers=False), F.current_timestamp())
 
 
 def stream_silver(files: DataFrame, silver_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
