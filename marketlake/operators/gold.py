@@ -241,3 +241,26 @@ __all__ = [
     "trends_history",
     "TRENDS_COLUMNS",
 ]
+
+
+def daily_ohlc(prices: DataFrame) -> DataFrame:
+    """Per asset and snapshot date: open, high, low and close price and the number of fetches.
+
+    Open and close are the prices of the day's earliest and latest row by
+    (snapshot_ts, processed_at), NULL kept; high and low skip NULL and NaN.
+    A partial aggregate, so an asset fetched all day long is reduced map-side.
+    """
+    key = order_key(F.col("snapshot_ts"), F.col("processed_at"))
+    price = F.col("price_usd")
+    usable = F.when(~F.isnan(price), price)
+    return (
+        prices.where(F.col("coin_id").isNotNull())
+        .groupBy("coin_id", "snapshot_date")
+        .agg(
+            F.min_by(price, key).alias("open_price"),
+            F.max(usable).alias("high_price"),
+            F.min(usable).alias("low_price"),
+            F.max_by(price, key).alias("close_price"),
+            F.countDistinct("snapshot_ts").alias("snapshots"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ready-made runs return.
+"""Expected-result SQL (DuckDB dialect) stating what the ready-made runs return.
 
 One file per run in ``sql/``, named after it, over the same tables registered
 as views under their names.  Tests compare each run with its file.
@@ -11,5 +11,5 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

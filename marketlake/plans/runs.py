@@ -235,6 +235,10 @@ def trends_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.trends_history(read_prices(spark, tables_dir))
 
 
+def daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.daily_ohlc(read_prices(spark, tables_dir))
+
+
 def top_n_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return universe.top_n_universe(read_prices(spark, tables_dir))
 

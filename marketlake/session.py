@@ -36,8 +36,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, a fresh local folder is made and set as the
-    checkpoint folder, which is what a single-machine session needs.
+    when neither is set and the session runs in local mode, a fresh local
+    folder is made and set as the checkpoint folder; a cluster session without
+    a shared folder is an error, since executors cannot share a local one.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -48,6 +49,8 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         # Spark appends a random sub-folder to the configured checkpoint folder.
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     folder = tempfile.mkdtemp(prefix="marketlake-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

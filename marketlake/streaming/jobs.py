@@ -17,6 +17,7 @@ from marketlake.functions.timecols import order_key
 from marketlake.operators.bronze import bronze_rows, validate_bodies
 from marketlake.operators.gold import _leader_order
 from marketlake.operators.silver import to_silver
+from marketlake.session import work_dir
 from marketlake.schemas import LEADERS_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA
 
 
@@ -184,6 +185,7 @@ def stream_leaders(
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        work_dir(spark)  # checkpoint() below needs the shared checkpoint folder
         new = batch.withColumn(
             "report_date", F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-MM-dd")
         ).select("coin_id", "symbol", "price_usd", "market_cap_usd", "snapshot_ts", "report_date")

@@ -73,8 +73,8 @@ def same_rows(spark_rows, duck_rows) -> tuple[bool, str]:
     left = sorted((norm(tuple(r)) for r in spark_rows), key=sort_key)
     right = sorted((norm(tuple(r)) for r in duck_rows), key=sort_key)
     if len(left) != len(right):
-        return False, f"row counts differ: spark {len(left)} vs reference {len(right)}"
+        return False, f"row counts differ: spark {len(left)} vs expected {len(right)}"
     for i, (a, b) in enumerate(zip(left, right)):
         if not close(a, b):
-            return False, f"row {i} differs:\n spark {a}\n   ref {b}"
+            return False, f"row {i} differs:\n spark {a}\n   expected {b}"
     return True, ""
