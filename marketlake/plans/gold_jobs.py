@@ -9,6 +9,7 @@ are recovered so SQL sees them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,22 @@ from marketlake.sources.silver import read_silver, write_silver
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], gold_root: str, database: str) -> dict[str, str]:
-    """Write each gold table (replacing only its report dates), register it and recover partitions."""
+    """Write each gold table (replacing only its report dates), register it and recover partitions.
+
+    The tables are independent jobs over the same silver input, so their
+    writes are submitted side by side; catalog updates follow one by one.
+    """
     create_database(spark, database, f"{gold_root}/_catalog")
+
+    def write(item):
+        table, rows = item
+        write_gold(rows.select(*GOLD_TABLES[table][1]), f"{gold_root}/{table}", mode="replace")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(write, tables.items()))
     names = {}
-    for table, rows in tables.items():
-        path = f"{gold_root}/{table}"
-        write_gold(rows.select(*GOLD_TABLES[table][1]), path, mode="replace")
-        names[table] = register_gold_table(spark, database, table, path)
+    for table in tables:
+        names[table] = register_gold_table(spark, database, table, f"{gold_root}/{table}")
         recover_partitions(spark, names[table])
     return names
 
