@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.keys import fetch_ts, folder_date
 from marketlake.functions.payload import is_corrupt, parse_body
 from marketlake.functions.timecols import MICROS_PER_SECOND, ntz_micros, order_key, partition_date, utc_date
-from marketlake.operators.quality import _hour_bucket, previous_value
+from marketlake.operators.quality import DEFAULT_BUCKET_SECONDS, previous_value, time_bucket
 
 
 def late_files(landed: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def normalized_symbol(symbol):
     return F.lower(F.btrim(symbol, F.lit(WHITESPACE)))
 
 
-def symbol_renames(prices: DataFrame) -> DataFrame:
+def symbol_renames(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every change of an asset's normalised symbol, in (snapshot_ts, processed_at) order.
 
     The previous symbol is found per asset with the two-level search of
@@ -106,7 +106,7 @@ def symbol_renames(prices: DataFrame) -> DataFrame:
         "snapshot_ts",
         normalized_symbol(F.col("symbol")).alias("sym"),
         order_key(F.col("snapshot_ts"), F.col("processed_at")).alias("_order"),
-        _hour_bucket(F.col("snapshot_ts")).alias("_bucket"),
+        time_bucket(F.col("snapshot_ts"), bucket_seconds).alias("_bucket"),
     )
     # One row per (asset, fetch, load run); rows tied on it are read as one symbol.
     keys = rows.groupBy("coin_id", "_bucket", "_order").agg(

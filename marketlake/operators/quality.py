@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.timecols import MICROS_PER_SECOND, ntz_micros, order_key, to_epoch_micros
 from marketlake.schemas import SILVER_COLUMNS
 
-HOUR_MICROS = 3600 * MICROS_PER_SECOND
+# Width of the time buckets of the previous-value search.
+DEFAULT_BUCKET_SECONDS = 3600
 
 
 # Final tie-breakers after the documented order, so that rows tied on it are
@@ -88,11 +89,12 @@ def previous_value(
     )
 
 
-def _hour_bucket(ts):
-    return F.floor(ntz_micros(ts) / HOUR_MICROS)
+def time_bucket(ts, bucket_seconds: int = DEFAULT_BUCKET_SECONDS):
+    """Order-monotone time slice of a snapshot time, ``bucket_seconds`` wide."""
+    return F.floor(ntz_micros(ts) / (bucket_seconds * MICROS_PER_SECOND))
 
 
-def ffill_volume(prices: DataFrame) -> DataFrame:
+def ffill_volume(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """NULL volumes take the asset's latest earlier known volume.
 
     "Earlier" is strictly earlier in (snapshot_ts, processed_at); NaN is a value
@@ -100,7 +102,7 @@ def ffill_volume(prices: DataFrame) -> DataFrame:
     Only rows with a gap are joined to the fill table.
     """
     keyed = prices.withColumn("_order", order_key(F.col("snapshot_ts"), F.col("processed_at"))).withColumn(
-        "_bucket", _hour_bucket(F.col("snapshot_ts"))
+        "_bucket", time_bucket(F.col("snapshot_ts"), bucket_seconds)
     )
     known = keyed.where(F.col("coin_id").isNotNull())
     prev = previous_value(known, "coin_id", "_order", "volume_24h", "_bucket").select("coin_id", "_order", "prev")
@@ -134,7 +136,7 @@ def freshness(prices: DataFrame, now: dt.datetime, max_age_hours: float = 24) ->
 REJECT_MISSING_COIN = "missing_coin_id"
 
 
-def clean_silver(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_silver(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
     """The advertised silver cleaning, in order.
 
     1. Reject rows without coin_id (returned as the quarantine, with a reason).
@@ -148,7 +150,7 @@ def clean_silver(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = dedup_snapshots(prices.where(F.col("coin_id").isNotNull()))
     kept = fill_prices(kept)
     keyed = kept.withColumn("_order", ntz_micros(F.col("snapshot_ts"))).withColumn(
-        "_bucket", _hour_bucket(F.col("snapshot_ts"))
+        "_bucket", time_bucket(F.col("snapshot_ts"), bucket_seconds)
     )
     prev = previous_value(keyed, "coin_id", "_order", "volume_24h", "_bucket").select("coin_id", "_order", "prev")
     gaps = keyed.where(F.col("volume_24h").isNull())
