@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import liquidity_ratio, pct_change
 from marketlake.functions.timecols import order_key
-from marketlake.operators.silver import daily_snapshot, partition_filter, with_partition_date
-from marketlake.schemas import LEADERS_COLUMNS, LIQUIDITY_COLUMNS, TRENDS_COLUMNS
+from marketlake.operators.silver import daily_snapshot, with_partition_date
+from marketlake.schemas import LEADERS_COLUMNS, LIQUIDITY_COLUMNS
 
 PARTITION = ["year", "month", "day"]
 
@@ -228,20 +228,6 @@ def gold_history(prices: DataFrame, dates: DataFrame | None = None) -> dict[str,
     }
 
 
-__all__ = [
-    "coin_trends",
-    "gold_history",
-    "gold_tables",
-    "leaders_history",
-    "liquidity_analysis",
-    "liquidity_history",
-    "market_leaders",
-    "partition_dates",
-    "partition_filter",
-    "trends_history",
-    "TRENDS_COLUMNS",
-]
-
 
 def daily_ohlc(prices: DataFrame) -> DataFrame:
     """Per asset and snapshot date: open, high, low and close price and the number of fetches.

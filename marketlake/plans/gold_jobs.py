@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.keys import folder_date
 from marketlake.operators.audit import late_files
 from marketlake.operators.gold import gold_history, gold_tables, partition_dates
-from marketlake.operators.silver import partition_filter, with_partition_date
+from marketlake.operators.silver import with_partition_date
 from marketlake.plans.silver_jobs import load_batch, require_valid_rows, silver_load
 from marketlake.schemas import GOLD_TABLES, SILVER_COLUMNS
 from marketlake.sources.catalog import create_database, recover_partitions, register_gold_table
@@ -251,16 +251,3 @@ def late_day_rerun(
     names = publish(spark, gold_history(prices, dates), gold_root, database)
     return partition_counts(spark, names, dates).unionByName(silver_counts(prices, dates))
 
-
-__all__ = [
-    "daily_run",
-    "gold_backfill",
-    "gold_load",
-    "late_day_rerun",
-    "partition_counts",
-    "publish",
-    "rebuild_all",
-    "registered_gold",
-    "resume_gold_backfill",
-    "partition_filter",
-]
