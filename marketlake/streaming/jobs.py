@@ -152,16 +152,21 @@ def stream_dedup(rows: DataFrame, result_path: str, checkpoint: str, available_n
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         w = Window.partitionBy("coin_id", "snapshot_ts").orderBy("processed_at")
-        first = batch.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
-        dates = [r.snapshot_date for r in first.select("snapshot_date").distinct().collect()]
-        if not dates:
-            return
-        seen = _existing(spark, result_path, DEDUP_SCHEMA)
-        if seen is not None:
-            seen = seen.where(F.col("snapshot_date").isin(dates)).select("coin_id", "snapshot_ts")
-            cond = first["coin_id"].eqNullSafe(seen["coin_id"]) & (first["snapshot_ts"] == seen["snapshot_ts"])
-            first = first.join(seen, cond, "left_anti")
-        first.select(*SILVER_COLUMNS).write.mode("append").partitionBy("snapshot_date").parquet(result_path)
+        # The micro-batch is used twice below; keep it rather than read the source again.
+        first = batch.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k").persist()
+        try:
+            dates = [r.snapshot_date for r in first.select("snapshot_date").distinct().collect()]
+            if not dates:
+                return
+            fresh = first
+            seen = _existing(spark, result_path, DEDUP_SCHEMA)
+            if seen is not None:
+                seen = seen.where(F.col("snapshot_date").isin(dates)).select("coin_id", "snapshot_ts")
+                cond = first["coin_id"].eqNullSafe(seen["coin_id"]) & (first["snapshot_ts"] == seen["snapshot_ts"])
+                fresh = first.join(seen, cond, "left_anti")
+            fresh.select(*SILVER_COLUMNS).write.mode("append").partitionBy("snapshot_date").parquet(result_path)
+        finally:
+            first.unpersist()
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
@@ -183,12 +188,8 @@ def stream_leaders(
     the batch are recomputed and their partitions replaced.  Each partition
     records the batch that wrote it, so a replayed batch is skipped per day.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        work_dir(spark)  # checkpoint() below needs the shared checkpoint folder
-        new = batch.withColumn(
-            "report_date", F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-MM-dd")
-        ).select("coin_id", "symbol", "price_usd", "market_cap_usd", "snapshot_ts", "report_date")
+
+    def _merge_leaders(spark, new: DataFrame, batch_id: int) -> None:
         dates = [r.report_date for r in new.select("report_date").distinct().collect()]
         if not dates:
             return
@@ -220,6 +221,19 @@ def stream_leaders(
             .parquet(state_path)
         )
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        work_dir(spark)  # checkpoint() below needs the shared checkpoint folder
+        new = (
+            batch.withColumn("report_date", F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-MM-dd"))
+            .select("coin_id", "symbol", "price_usd", "market_cap_usd", "snapshot_ts", "report_date")
+            .persist()
+        )
+        try:
+            _merge_leaders(spark, new, batch_id)
+        finally:
+            new.unpersist()
+
     writer = rows.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
