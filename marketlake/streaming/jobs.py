@@ -29,13 +29,30 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query with its checkpoint.
+
+    ``state_partitions`` sizes the state store of a stateful aggregation.  A
+    query fixes that number in its checkpoint on first start, from the session's
+    shuffle partitions, so it is set only while the query starts; the query
+    keeps its own copy of the session settings.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if spark is None or state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def silver_rows_of_files(files: DataFrame) -> DataFrame:
@@ -99,7 +116,9 @@ def _overwrite_sink(path: str):
     return write
 
 
-def stream_load_counts(rows: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def stream_load_counts(
+    rows: DataFrame, result_path: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Running row counts per snapshot date; late rows count into their own date.
 
     No watermark, so no row is dropped for being late; the state holds one
@@ -107,10 +126,12 @@ def stream_load_counts(rows: DataFrame, result_path: str, checkpoint: str, avail
     """
     counts = rows.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("row_count"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(result_path))
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, rows.sparkSession, state_partitions)
 
 
-def stream_latest_price(rows: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def stream_latest_price(
+    rows: DataFrame, result_path: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Each asset's latest quote (greatest snapshot_ts, then processed_at), whatever the arrival order.
 
     The state holds one row per asset; a late row with an older snapshot never
@@ -125,7 +146,7 @@ def stream_latest_price(rows: DataFrame, result_path: str, checkpoint: str, avai
         .select("coin_id", "q.symbol", "q.price_usd", "q.market_cap_usd", "q.snapshot_ts")
     )
     writer = latest.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(result_path))
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, rows.sparkSession, state_partitions)
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -152,8 +173,11 @@ def stream_dedup(rows: DataFrame, result_path: str, checkpoint: str, available_n
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         w = Window.partitionBy("coin_id", "snapshot_ts").orderBy("processed_at")
+        # Micro-batch plans are not re-planned adaptively, so size the shuffle to the cluster.
+        cores = spark.sparkContext.defaultParallelism
+        keyed = batch.repartition(cores, "coin_id", "snapshot_ts")
         # The micro-batch is used twice below; keep it rather than read the source again.
-        first = batch.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k").persist()
+        first = keyed.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k").persist()
         try:
             dates = [r.snapshot_date for r in first.select("snapshot_date").distinct().collect()]
             if not dates:
@@ -164,7 +188,14 @@ def stream_dedup(rows: DataFrame, result_path: str, checkpoint: str, available_n
                 seen = seen.where(F.col("snapshot_date").isin(dates)).select("coin_id", "snapshot_ts")
                 cond = first["coin_id"].eqNullSafe(seen["coin_id"]) & (first["snapshot_ts"] == seen["snapshot_ts"])
                 fresh = first.join(seen, cond, "left_anti")
-            fresh.select(*SILVER_COLUMNS).write.mode("append").partitionBy("snapshot_date").parquet(result_path)
+            # One task per date, so each batch adds one file per date it touches.
+            (
+                fresh.select(*SILVER_COLUMNS)
+                .repartition("snapshot_date")
+                .write.mode("append")
+                .partitionBy("snapshot_date")
+                .parquet(result_path)
+            )
         finally:
             first.unpersist()
 
@@ -215,6 +246,7 @@ def stream_leaders(
         top = top.checkpoint(eager=True)
         (
             top.select("coin_id", "symbol", "price_usd", "market_cap_usd", "snapshot_ts", "batch_id", "report_date")
+            .repartition("report_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("report_date")
