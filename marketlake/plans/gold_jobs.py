@@ -184,12 +184,15 @@ def resume_gold_backfill(
     done = set() if fresh else _ledger_dates(spark, ledger)
     todo = [d for d in dates if d not in done]
     size = chunk_days or max(len(todo), 1)
+    names = None
     for i in range(0, len(todo), size):
         chunk = todo[i : i + size]
         chunk_df = spark.createDataFrame([(d,) for d in chunk], "report_date DATE")
-        publish(spark, gold_history(prices, chunk_df), gold_root, database)
+        names = publish(spark, gold_history(prices, chunk_df), gold_root, database)
         chunk_df.write.mode("append").parquet(ledger)
-    names = registered_gold(spark, gold_root, database)
+    if names is None:
+        # Nothing left to write: make sure the tables are registered and current.
+        names = registered_gold(spark, gold_root, database)
     in_range = spark.createDataFrame([(d,) for d in dates], "report_date DATE")
     return partition_counts(spark, names, in_range)
 
