@@ -99,7 +99,7 @@ def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = bronze.bronze_rows(landed, keep=["object_key"]).where(F.col("_corrupt_record").isNull())
     root = new_run_dir(spark, "bronze-landing")
     landing.land_records(records, root)
-    return landing.read_landed_records(spark, f"{root}/raw").select(
+    return landing.read_landed_records(spark, landing.landed_record_folders(root)).select(
         "snapshot_ts", "id", "symbol", "name", "current_price", "market_cap", "total_volume"
     )
 

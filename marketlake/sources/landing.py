@@ -59,11 +59,15 @@ def land_records(records: DataFrame, root: str, parallel_days: int = 8) -> None:
     # One value per fetch day: a bounded list.
     days = [r.fetch_date for r in staged.select("fetch_date").where("fetch_date IS NOT NULL").distinct().collect()]
 
+    cores = records.sparkSession.sparkContext.defaultParallelism
+
     def land_day(day: dt.date) -> None:
         (
             staged.where(F.col("fetch_date") == F.lit(day))
             .drop("fetch_date")
-            .repartition("fetch")
+            # An explicit count keeps adaptive execution from merging a day's many
+            # small fetches into one task that would create every file in turn.
+            .repartition(cores, "fetch")
             .write.mode("append")
             .partitionBy("fetch")
             .option("timestampNTZFormat", NTZ_MICROS_FORMAT)
@@ -77,8 +81,17 @@ def land_records(records: DataFrame, root: str, parallel_days: int = 8) -> None:
         list(pool.map(land_day, sorted(days)))
 
 
+def landed_record_folders(root: str) -> str:
+    """Glob of every fetch folder written by ``land_records`` under a landing root.
+
+    Expanding the glob lists only the day folders on the driver; the many
+    fetch folders it yields are then listed by a parallel Spark job.
+    """
+    return f"{root.rstrip('/')}/raw/*/*/*/fetch=*"
+
+
 def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
-    """Landed JSON-lines records under ``path`` with a fixed text schema."""
+    """Landed JSON-lines records under ``path`` (a folder or a glob) with a fixed text schema."""
     return (
         spark.read.schema(LANDED_RECORD_SCHEMA)
         .option("recursiveFileLookup", "true")
