@@ -87,24 +87,19 @@ def number_text(element: Column, tokens: Column, name: str) -> Column:
     ).otherwise(digits)
 
 
-# Landing inputs estimated below this size are spread over all cores before decoding.
-SPREAD_BELOW_BYTES = 1 << 30
-
-
 def spread(landed):
-    """Spread fetch bodies over the cluster's cores when the landing input is small.
+    """Spread fetch bodies over the cluster's cores when they arrive in fewer input splits.
 
     Decoding JSON is CPU-heavy and a small landing table can sit in a single
-    input split; a round-robin repartition then lets every core decode.  The
-    check uses the optimizer's size estimate (no job runs); large inputs
-    already come in many splits and are left alone, so no shuffle is added
-    at scale.
+    split; a round-robin repartition then lets every core decode.  Inputs that
+    already come in at least one split per core, as any large landing zone
+    does, are left as they are, so no shuffle is added at scale.
     """
     if landed.isStreaming:
         return landed
-    estimate = int(str(landed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate < SPREAD_BELOW_BYTES:
-        return landed.repartition(landed.sparkSession.sparkContext.defaultParallelism)
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        return landed.repartition(cores)
     return landed
 
 
