@@ -57,3 +57,30 @@ def liquidity_percentiles(prices: DataFrame, accuracy: int = PERCENTILE_ACCURACY
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("ratio", [0.25, 0.5, 0.75], accuracy).alias("q"),
     ).select("snapshot_date", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q2"), F.col("q")[2].alias("q3"))
+
+
+def price_volatility(prices: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per asset and snapshot date: the number of fetch-to-fetch returns and their sample standard deviation.
+
+    A return belongs to the later fetch: price / previous price - 1, where the
+    previous price is the asset's latest usable price (not NULL, NaN or 0) at a
+    strictly earlier (snapshot_ts, processed_at).  Rows tied on that pair count
+    as one fetch at their largest price.  Fewer than two returns give a NULL
+    deviation.  The previous price is found with the two-level bucketed search,
+    so a hot asset is spread over many tasks.
+    """
+    from marketlake.functions.timecols import order_key
+    from marketlake.operators.quality import previous_value, time_bucket
+
+    p = F.col("price_usd")
+    usable = prices.where(F.col("coin_id").isNotNull() & is_value(p) & (p != 0))
+    keys = usable.groupBy(
+        "coin_id",
+        time_bucket(F.col("snapshot_ts"), bucket_seconds).alias("_bucket"),
+        order_key(F.col("snapshot_ts"), F.col("processed_at")).alias("_order"),
+    ).agg(F.max(p).alias("price"), F.min("snapshot_date").alias("snapshot_date"))
+    moves = previous_value(keys, "coin_id", "_order", "price", "_bucket", unique=True)
+    ret = F.col("price") / F.col("prev") - 1
+    return moves.groupBy("coin_id", "snapshot_date").agg(
+        F.count(ret).alias("returns"), F.stddev_samp(ret).alias("volatility")
+    )

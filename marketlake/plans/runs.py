@@ -299,6 +299,10 @@ def volume_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.volume_stats(read_prices(spark, tables_dir))
 
 
+def price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.price_volatility(read_prices(spark, tables_dir))
+
+
 def approx_assets_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.approx_assets_per_day(read_prices(spark, tables_dir))
 

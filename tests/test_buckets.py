@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlake.operators import audit, quality
+from marketlake.operators import audit, quality, stats
 from marketlake.sources.tables import read_prices
 
 
@@ -13,3 +13,9 @@ def test_bucket_width_does_not_change_results(spark, sf001, seconds):
     assert sorted(map(repr, quality.ffill_volume(prices, bucket_seconds=seconds).collect())) == base
     renames = sorted(map(repr, audit.symbol_renames(prices).collect()))
     assert sorted(map(repr, audit.symbol_renames(prices, bucket_seconds=seconds).collect())) == renames
+    vol = {(r.coin_id, r.snapshot_date): (r.returns, r.volatility) for r in stats.price_volatility(prices).collect()}
+    other = stats.price_volatility(prices, bucket_seconds=seconds).collect()
+    assert {(r.coin_id, r.snapshot_date): r.returns for r in other} == {k: v[0] for k, v in vol.items()}
+    for r in other:
+        base = vol[(r.coin_id, r.snapshot_date)][1]
+        assert (base is None and r.volatility is None) or abs(base - r.volatility) <= 1e-12 * max(1.0, abs(base))
