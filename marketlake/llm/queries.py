@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.decontamination import benchmark_matches
 from marketlake.llm.line_dedup import drop_repeated_lines
 from marketlake.llm.mixing import sample_copies
 from marketlake.sources.tables import read_table
@@ -21,3 +22,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the later occurrences of passages of three or more lines."""
     return drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that repeats a benchmark item, with the item and where it stands."""
+    return benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
