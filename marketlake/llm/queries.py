@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.decontamination import benchmark_matches
 from marketlake.llm.line_dedup import drop_repeated_lines
 from marketlake.llm.mixing import sample_copies
+from marketlake.llm.quality import QualityModel, fit_quality
+from marketlake.llm.substring_dedup import drop_repeated_passages
 from marketlake.sources.tables import read_table
 
 
@@ -27,3 +29,27 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that repeats a benchmark item, with the item and where it stands."""
     return benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def held_out(key: str) -> Column:
+    """Rows of the fold that tests the classifier; their labels are never learned."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(3)) == 1
+
+
+def learned_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The classifier that all queries share: good documents outside the test fold are its trusted ones."""
+    return fit_quality(docs, labels.filter("quality = 1").filter(~held_out("doc_id")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of being good, and whether its label was kept from the classifier."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = learned_quality(docs, read_table(spark, tables_dir, "labels"))
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 50 or more words that an earlier one has, as a digest of what is left."""
+    left = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
