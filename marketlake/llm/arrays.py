@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -50,3 +52,21 @@ def run_minima(values: np.ndarray, length: int) -> np.ndarray:
         size *= 2
     rest = length - size
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``keys``, cut only where a group ends: each table holds whole groups."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(k).to_numpy() for k in keys]
+        other = np.flatnonzero(np.logical_or.reduce([c != c[-1] for c in columns]))
+        cut = int(other[-1]) + 1 if len(other) else 0
+        goes_on = waiting and all(waiting[-1].column(k)[-1].as_py() == c[0] for k, c in zip(keys, columns))
+        if cut or (waiting and not goes_on):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)

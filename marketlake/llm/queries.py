@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.decontamination import benchmark_matches
+from marketlake.llm.jaccard_join import jaccard_components
 from marketlake.llm.line_dedup import drop_repeated_lines
 from marketlake.llm.mixing import sample_copies
 from marketlake.llm.quality import QualityModel, fit_quality
@@ -53,3 +54,8 @@ def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without passages of 50 or more words that an earlier one has, as a digest of what is left."""
     left = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group it belongs to, joined where they share nine tenths of their three-word shingles."""
+    return jaccard_components(read_table(spark, tables_dir, "documents"), shingle=3, percent=90)

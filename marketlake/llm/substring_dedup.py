@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import BASES, flat, run_hashes, run_minima
+from marketlake.llm.arrays import BASES, flat, run_hashes, run_minima, whole_groups
 from marketlake.llm.text import bind, stored, text_of, words
 
 WINDOW = 50
@@ -107,25 +107,8 @@ def _sorted_windows(window: int):
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []  # rows of the bucket that may go on in the next batch
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = [batch.column(c).to_numpy() for c in ("minimiser", "salt")]
-            last = np.flatnonzero((keys[0] != keys[0][-1]) | (keys[1] != keys[1][-1]))
-            cut = int(last[-1]) + 1 if len(last) else 0
-            if waiting and (cut or any(waiting[-1].column(c)[-1] != batch.column(c)[0] for c in ("minimiser", "salt"))):
-                found = compare(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
-                waiting = []
-                if found is not None:
-                    yield found
-            elif cut:
-                found = compare(pa.Table.from_batches([batch.slice(0, cut)]))
-                if found is not None:
-                    yield found
-            waiting.append(batch.slice(cut))
-        if waiting:
-            found = compare(pa.Table.from_batches(waiting))
+        for buckets in whole_groups(batches, "minimiser", "salt"):
+            found = compare(buckets)
             if found is not None:
                 yield found
 
