@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.decontamination import benchmark_matches
 from marketlake.llm.jaccard_join import jaccard_components
 from marketlake.llm.line_dedup import drop_repeated_lines
+from marketlake.llm.lm_scoring import score_documents, train_models
 from marketlake.llm.mixing import sample_copies
 from marketlake.llm.quality import QualityModel, fit_quality
 from marketlake.llm.substring_dedup import drop_repeated_passages
@@ -59,3 +60,10 @@ def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group it belongs to, joined where they share nine tenths of their three-word shingles."""
     return jaccard_components(read_table(spark, tables_dir, "documents"), shingle=3, percent=90)
+
+
+def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much better a model of good documents predicts each document than one of the whole corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target"))
+    return score_documents(docs, train_models(docs.join(good, "doc_id", "left")))
