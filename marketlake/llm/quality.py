@@ -130,7 +130,8 @@ def _estimate_prior(rows: DataFrame, means: np.ndarray, scales: np.ndarray, weig
     """The share of good text in the corpus.
 
     Above any score, the corpus holds at least that share of what the trusted
-    documents hold; where bad text has run out, it holds just that.
+    documents hold; where bad text has run out, it holds just that.  Each ratio
+    gets two standard errors on top, or the least of many would be too small.
     """
     edges = np.linspace(-12.0, 12.0, 481)
 
@@ -141,8 +142,9 @@ def _estimate_prior(rows: DataFrame, means: np.ndarray, scales: np.ndarray, weig
 
     both = _sums(rows, of_batch).reshape(2, -1)
     above = both[:, ::-1].cumsum(axis=1) / np.array([[n], [trusted]])
-    enough = above[1] >= 0.3
-    return float(np.clip((above[0][enough] / above[1][enough]).min(), 0.01, 0.99))
+    corpus, known = above[:, above[1] >= 0.3]
+    highest = corpus / known * (1 + 2 * np.sqrt((1 - known) / (known * trusted)))
+    return float(np.clip(highest.min(), 0.01, 0.99))
 
 
 def fit_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> QualityModel:
