@@ -14,24 +14,36 @@ from pyspark.sql import functions as F
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
+# Marks the end of a body inside the envelope that it is parsed in.
+END = "end of body"
+
+
 def is_blank(body: Column) -> Column:
-    """Empty or white-space-only bodies, which carry no records."""
-    return body.isNull() | body.rlike(r"^\s*$")
+    """Empty bodies, which carry no records.  White space alone is not JSON, so it is corrupt."""
+    return body.isNull() | (body == "")
 
 
-def parse_body(body: Column) -> Column:
-    """The body as a variant; NULL when blank or not valid JSON."""
-    return F.when(~is_blank(body), F.from_json(body, "variant"))
+def array_elements(body: Column) -> Column:
+    """The elements of a body that is one valid JSON array; NULL for any other body.
+
+    A parser stops at the end of the first JSON value and ignores what follows.
+    The body is therefore parsed as a field of an envelope, which is only valid,
+    and only has its two fields, if the body is one value from start to end.
+    """
+    envelope = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(f',"{END}":1}}')), "variant")
 
+    def checked(doc: Column) -> Column:
+        fields = F.map_keys(F.try_variant_get(doc, "$", "map<string,variant>"))
+        whole = (F.size(fields) == 2) & F.array_contains(fields, END)
+        return F.when(whole, F.try_variant_get(doc, "$.body", "array<variant>"))
 
-def array_elements(doc: Column) -> Column:
-    """The elements of a JSON array document; NULL for any other document."""
-    return F.try_variant_get(doc, "$", "array<variant>")
+    # As an array element the envelope is parsed once, however often it is looked at.
+    return F.get(F.transform(F.array(F.when(~is_blank(body), envelope)), checked), F.lit(0))
 
 
-def is_corrupt(body: Column, doc: Column) -> Column:
-    """A non-blank body that is not a valid JSON array (invalid or truncated JSON)."""
-    return ~is_blank(body) & array_elements(doc).isNull()
+def is_corrupt(body: Column) -> Column:
+    """A non-empty body that is not a valid JSON array."""
+    return ~is_blank(body) & array_elements(body).isNull()
 
 
 def field(element: Column, name: str) -> Column:
@@ -65,42 +77,21 @@ def json_kind(value: Column) -> Column:
 
 
 def token_texts(body: Column, names: list[str]) -> Column:
-    """Per element, the named fields as Jackson renders them when read as text.
+    """Per element, the named fields as text, with the digits of numbers as written.
 
-    A JSON number comes back through a double here (``92732.0`` stays
-    ``92732.0``, ``0.0008`` becomes ``8.0E-4``), which tells whether the token
-    had a fraction; the variant keeps the digits but drops trailing zeros.
+    A JSON parser gives a number back in a form of its own (``12.50`` as
+    ``12.5``), so the number tokens of these fields are quoted before parsing.
     """
-    schema = "array<struct<" + ",".join(f"`{n}`:string" for n in names) + ">>"
-    return F.from_json(body, schema)
+    fields = "|".join(names)
+    quoted = F.regexp_replace(body, rf'(?<!\\)("(?:{fields})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    return F.from_json(quoted, "array<struct<" + ",".join(f"`{n}`:string" for n in names) + ">>")
 
 
 def number_text(element: Column, tokens: Column, name: str) -> Column:
-    """A number field's text as written: the variant's digits, with '.0' restored
-    when the token had a fraction that the variant dropped (``92732.0``)."""
+    """A number field's text as written; strings, NaN and infinities as ``field_text`` gives them."""
     digits = field_text(element, name)
-    token = tokens[name]
-    had_fraction = token.rlike(r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?$") & token.rlike(r"[.eE]")
-    integral = digits.rlike(r"^-?[0-9]+$")
-    return F.when(
-        (json_kind(field(element, name)) == "number") & had_fraction & integral, F.concat(digits, F.lit(".0"))
-    ).otherwise(digits)
-
-
-def spread(landed):
-    """Spread fetch bodies over the cluster's cores when they arrive in fewer input splits.
-
-    Decoding JSON is CPU-heavy and a small landing table can sit in a single
-    split; a round-robin repartition then lets every core decode.  Inputs that
-    already come in at least one split per core, as any large landing zone
-    does, are left as they are, so no shuffle is added at scale.
-    """
-    if landed.isStreaming:
-        return landed
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
-        return landed.repartition(cores)
-    return landed
+    written = (json_kind(field(element, name)) == "number") & digits.rlike("^-?[0-9]")
+    return F.when(written, F.coalesce(tokens[name], digits)).otherwise(digits)
 
 
 def explode_elements(landed, keep: list[str], token_fields: list[str] | None = None):
@@ -108,7 +99,7 @@ def explode_elements(landed, keep: list[str], token_fields: list[str] | None = N
 
     Output columns: ``keep`` + ``pos`` (0-based, NULL for a corrupt body),
     ``element`` (variant, NULL for a corrupt body) and ``corrupt_body`` (the
-    body of a corrupt file, else NULL).  Blank bodies and ``[]`` give no row.
+    body of a corrupt file, else NULL).  Empty bodies and ``[]`` give no row.
     With ``token_fields``, a ``tokens`` struct of those fields' text renderings
     (see ``token_texts``) is added per element.
 
@@ -116,9 +107,8 @@ def explode_elements(landed, keep: list[str], token_fields: list[str] | None = N
     position rather than indexed from inside the per-element lambda, which
     would re-parse the body for every element.
     """
-    landed = spread(landed)
     body = F.col("body")
-    elements = array_elements(parse_body(body))
+    elements = array_elements(body)
     fields = [
         F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("variant").alias("element"),
@@ -142,6 +132,6 @@ def explode_elements(landed, keep: list[str], token_fields: list[str] | None = N
             elements,
             lambda x, i: F.struct(i.alias("pos"), x.alias("element"), F.lit(None).cast("string").alias("corrupt_body")),
         )
-    # A valid array gives its elements; any other non-blank body is corrupt; blank gives nothing.
+    # A valid array gives its elements; any other non-empty body is corrupt; an empty one gives nothing.
     items = F.coalesce(rows, F.when(~is_blank(body), F.array(F.struct(*fields))))
     return landed.select(*keep, F.inline(items))

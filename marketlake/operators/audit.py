@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.keys import fetch_ts, folder_date
-from marketlake.functions.payload import is_corrupt, parse_body
+from marketlake.functions.payload import is_corrupt
 from marketlake.functions.timecols import MICROS_PER_SECOND, ntz_micros, order_key, partition_date, utc_date
 from marketlake.operators.quality import DEFAULT_BUCKET_SECONDS, previous_value, time_bucket
 
@@ -180,9 +180,8 @@ def batch_check(bronze_by_folder: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def file_stats(landed: DataFrame) -> DataFrame:
-    """Per folder date: number of files and of corrupt files (non-blank, not valid JSON)."""
-    doc = parse_body(F.col("body"))
+    """Per folder date: number of files and of corrupt files (not empty, and not a valid JSON array)."""
     return landed.groupBy(folder_date(F.col("object_key")).alias("load_date")).agg(
         F.count(F.lit(1)).alias("files"),
-        F.count_if(is_corrupt(F.col("body"), doc)).alias("corrupt_files"),
+        F.count_if(is_corrupt(F.col("body"))).alias("corrupt_files"),
     )

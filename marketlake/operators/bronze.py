@@ -23,13 +23,13 @@ def bronze_rows(landed: DataFrame, keep: list[str] | tuple = (), exact_numbers:
 
     One row per element of a valid array; the six asset fields as their JSON
     text (strings unquoted, numbers as written, NaN as 'NaN', NULL when null or
-    absent); ``snapshot_ts`` from the object key.  A non-blank body that is not
+    absent); ``snapshot_ts`` from the object key.  A non-empty body that is not
     valid JSON gives one all-NULL row with ``_corrupt_record`` = the body.
-    Blank bodies and ``[]`` give no row.
+    Empty bodies and ``[]`` give no row.
 
-    ``exact_numbers=False`` skips the second parse that restores a dropped
-    ``.0`` in number text; the numbers' values are the same, so loads that
-    only type the text into doubles use it.
+    ``exact_numbers=False`` skips the second parse that keeps the digits of
+    numbers as written; their values are the same, so loads that only type the
+    text into doubles use it.
     """
     keep = list(keep)
     el = F.col("element")

@@ -21,7 +21,7 @@ class Num:
 
 def decode(body: str):
     """('blank'|'corrupt'|'array', elements)."""
-    if body is None or body.strip() == "":
+    if body is None or body == "":
         return "blank", []
     try:
         doc = json.loads(
