@@ -7,6 +7,10 @@ when present, the microseconds (watch-list files).
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +27,11 @@ def folder_date(key: Column) -> Column:
     return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
 
 
+def in_folders(key: Column, days: list[dt.date]) -> Column:
+    """Keys in the folders of the given days, as prefixes that Parquet can prune by."""
+    return reduce(or_, (key.startswith(f"raw/{day:%Y/%m/%d}/") for day in days), F.lit(False))
+
+
 def file_name(key: Column) -> Column:
     return F.regexp_extract(key, r"([^/]*)$", 1)
 

@@ -45,11 +45,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
 
 
-def utc_ntz(ts: Column) -> Column:
-    """An instant as a zone-less UTC wall-clock timestamp."""
-    return ntz_from_micros(F.unix_micros(ts))
-
-
 def order_key(snapshot_ts: Column, processed_at: Column) -> Column:
     """One sortable scalar for (snapshot_ts, processed_at).
 
@@ -75,11 +70,6 @@ def instant_literal(value: dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(to_epoch_micros(value)))
 
 
-def ntz_literal(value: dt.datetime) -> Column:
-    """A ``TIMESTAMP_NTZ`` literal holding a UTC wall-clock time."""
-    return ntz_from_micros(F.lit(to_epoch_micros(value)))
-
-
 def date_parts(date: Column) -> tuple[Column, Column, Column]:
     """Zero-padded 'yyyy', 'MM', 'dd' strings of a date."""
     return (

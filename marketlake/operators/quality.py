@@ -36,11 +36,6 @@ def dedup_snapshots(prices: DataFrame) -> DataFrame:
     return _keep_first(prices, ["coin_id", "snapshot_ts"], [F.col("processed_at").desc()]).select(*SILVER_COLUMNS)
 
 
-def dedup_first_load(prices: DataFrame) -> DataFrame:
-    """One row per (coin_id, snapshot_ts): the earliest load run's row."""
-    return _keep_first(prices, ["coin_id", "snapshot_ts"], [F.col("processed_at").asc()]).select(*SILVER_COLUMNS)
-
-
 def latest_per_day(prices: DataFrame) -> DataFrame:
     """Each asset's latest snapshot of every day (greatest snapshot_ts, then processed_at)."""
     return _keep_first(

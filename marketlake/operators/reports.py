@@ -91,13 +91,15 @@ def liquidity_by_symbol(liquidity: DataFrame) -> DataFrame:
     """Per symbol: rows on its bar and the total of its ratios.
 
     Ratios carry 4 decimals, so they are summed as decimals and the total is
-    exact; NaN makes the total NaN, no ratio makes it NULL.
+    exact.  An infinite ratio makes the total infinite; NaN, or infinities of
+    both signs, make it NaN; no ratio makes it NULL.
     """
     r = F.col("liquidity_ratio")
-    finite = r.isNotNull() & ~F.isnan(r)
+    endless = F.when(F.isnan(r) | (F.abs(r) == float("inf")), r)
+    finite = r.isNotNull() & endless.isNull()
     exact = F.sum(F.when(finite, r.try_cast("decimal(38,4)")))
     return liquidity.groupBy("symbol").agg(
-        F.when(F.max(F.isnan(r)), F.lit(float("nan"))).otherwise(exact.cast("double")).alias("total_ratio"),
+        F.coalesce(F.sum(endless), exact.cast("double")).alias("total_ratio"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 

@@ -12,37 +12,58 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from marketlake.functions.keys import folder_date
+from marketlake.functions.keys import folder_date, in_folders
 from marketlake.operators.audit import late_files
 from marketlake.operators.gold import gold_history, gold_tables, partition_dates
 from marketlake.operators.silver import with_partition_date
-from marketlake.plans.silver_jobs import load_batch, require_valid_rows, silver_load
-from marketlake.schemas import GOLD_TABLES, SILVER_COLUMNS
-from marketlake.sources.catalog import create_database, recover_partitions, register_gold_table
+from marketlake.plans.silver_jobs import load_batch, partitions_of, require_valid_rows, silver_load
+from marketlake.schemas import GOLD_TABLES, SILVER_COLUMNS, SILVER_PARTITIONS
+from marketlake.sources.catalog import add_report_dates, create_database, recover_partitions, register_gold_table
 from marketlake.sources.gold import write_gold
-from marketlake.sources.silver import read_silver, write_silver
+from marketlake.sources.partitions import replace_partitions
+from marketlake.sources.silver import read_silver
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], gold_root: str, database: str) -> dict[str, str]:
-    """Write each gold table (replacing only its report dates), register it and recover partitions.
+def publish(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    gold_root: str,
+    database: str,
+    days: list[dt.date] | None = None,
+) -> dict[str, str]:
+    """Write each gold table (replacing only its report dates), register it and make the dates visible to SQL.
+
+    With ``days``, exactly these dates are replaced: one without rows is
+    emptied, and a table that SQL knows already gets only their partitions
+    added instead of a listing of its whole folder.
 
     The tables are independent jobs over the same silver input, so their
     writes are submitted side by side; catalog updates follow one by one.
     """
     create_database(spark, database, f"{gold_root}/_catalog")
+    covered = None if days is None else spark.createDataFrame([(d,) for d in days], "report_date DATE")
 
     def write(item):
         table, rows = item
-        write_gold(rows.select(*GOLD_TABLES[table][1]), f"{gold_root}/{table}", mode="replace")
+        rows, path = rows.select(*GOLD_TABLES[table][1]), f"{gold_root}/{table}"
+        if covered is None:
+            write_gold(rows, path, mode="replace")
+        else:
+            replace_partitions(rows, path, ["report_date"], covered)
 
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         list(pool.map(write, tables.items()))
     names = {}
     for table in tables:
+        known = days is not None and spark.catalog.tableExists(f"`{database}`.`{table}`")
         names[table] = register_gold_table(spark, database, table, f"{gold_root}/{table}")
-        recover_partitions(spark, names[table])
+        if known:
+            add_report_dates(spark, names[table], days)
+        else:
+            recover_partitions(spark, names[table])
     return names
 
 
@@ -84,7 +105,7 @@ def gold_load(spark: SparkSession, prices: DataFrame, gold_root: str, as_of: dt.
 
     Returns one row per table with the rows of its ``as_of`` partition.
     """
-    names = publish(spark, gold_tables(prices, as_of), gold_root, database)
+    names = publish(spark, gold_tables(prices, as_of), gold_root, database, [as_of])
     day = spark.createDataFrame([(as_of,)], "report_date DATE")
     counts = partition_counts(spark, names, day)
     return _every_table(spark, counts, list(names), as_of)
@@ -117,7 +138,7 @@ def daily_run(
     """
     silver_load(spark, landed, silver_path, as_of, run_at)
     prices = read_silver(spark, silver_path)
-    names = publish(spark, gold_tables(prices, as_of), gold_root, database)
+    names = publish(spark, gold_tables(prices, as_of), gold_root, database, [as_of])
     day = spark.createDataFrame([(as_of,)], "report_date DATE")
     counts = partition_counts(spark, names, day).unionByName(silver_counts(prices, day))
     return _every_table(spark, counts, ["prices", *names], as_of)
@@ -133,14 +154,20 @@ def _dates_in(prices: DataFrame, start: dt.date | None, end: dt.date | None) ->
     return sorted(r.report_date for r in dates.collect() if r.report_date is not None)
 
 
-def _ledger_dates(spark: SparkSession, ledger_path: str) -> set[dt.date]:
+LEDGER = "run BIGINT, report_date DATE"
+
+
+def _newest_run(spark: SparkSession, ledger_path: str) -> tuple[int, set[dt.date]]:
+    """The newest backfill in the ledger and the dates it completed; run 0 if there was none."""
     try:
-        done = spark.read.schema("report_date DATE").parquet(ledger_path)
-        return {r.report_date for r in done.distinct().collect()}
-    except Exception as err:  # a missing ledger means nothing has completed yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return set()
-        raise
+        # One row per run and day: a bounded list.
+        entries = spark.read.schema(LEDGER).parquet(ledger_path).distinct().collect()
+    except AnalysisException as err:  # a missing ledger means nothing has completed yet
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        entries = []
+    newest = max((r.run or 0 for r in entries), default=0)
+    return newest, {r.report_date for r in entries if (r.run or 0) == newest and r.report_date is not None}
 
 
 def gold_backfill(
@@ -155,8 +182,8 @@ def gold_backfill(
     """Every report date a daily gold run would have left, computed and written in one job.
 
     Report dates are the partition dates of ``prices`` within [start, end].
-    Completed dates are recorded in a ledger next to the tables after each
-    chunk, so ``resume_gold_backfill`` can continue an interrupted run.
+    The run is entered in a ledger next to the tables, and after each chunk the
+    dates it completed, so ``resume_gold_backfill`` can continue it.
     Returns rows per (table, report_date) in range.
     """
     return resume_gold_backfill(spark, prices, gold_root, database, start, end, chunk_days, fresh=True)
@@ -172,7 +199,7 @@ def resume_gold_backfill(
     chunk_days: int | None = None,
     fresh: bool = False,
 ) -> DataFrame:
-    """Finish a gold backfill: skip dates the ledger marks complete, rewrite the rest.
+    """Finish the newest gold backfill: skip the dates that it completed, rewrite the rest.
 
     A date is complete only after all three tables were written for it.  Dates
     written partly by an interrupted run are not in the ledger, so they are
@@ -181,7 +208,11 @@ def resume_gold_backfill(
     """
     ledger = f"{gold_root}/_backfill_ledger"
     dates = _dates_in(prices, start, end)
-    done = set() if fresh else _ledger_dates(spark, ledger)
+    run, done = _newest_run(spark, ledger)
+    if fresh or run == 0:
+        # Entered before any write, so that dates of earlier runs no longer count.
+        run, done = run + 1, set()
+        spark.createDataFrame([(run, None)], LEDGER).write.mode("append").parquet(ledger)
     todo = [d for d in dates if d not in done]
     size = chunk_days or max(len(todo), 1)
     names = None
@@ -189,7 +220,7 @@ def resume_gold_backfill(
         chunk = todo[i : i + size]
         chunk_df = spark.createDataFrame([(d,) for d in chunk], "report_date DATE")
         names = publish(spark, gold_history(prices, chunk_df), gold_root, database)
-        chunk_df.write.mode("append").parquet(ledger)
+        chunk_df.select(F.lit(run).cast("long").alias("run"), "report_date").write.mode("append").parquet(ledger)
     if names is None:
         # Nothing left to write: make sure the tables are registered and current.
         names = registered_gold(spark, gold_root, database)
@@ -218,7 +249,8 @@ def rebuild_all(
     loaded = landed.select(folder_date(F.col("object_key")).alias("report_date")).distinct()
     untouched = with_partition_date(prices, "report_date").join(F.broadcast(loaded), "report_date", "left_anti")
     silver = untouched.select(*SILVER_COLUMNS).unionByName(batch.select(*SILVER_COLUMNS))
-    write_silver(silver, silver_path, mode="replace")
+    covered = partition_dates(prices).unionByName(loaded)
+    replace_partitions(silver, silver_path, SILVER_PARTITIONS, partitions_of(covered, "report_date"))
     rebuilt = read_silver(spark, silver_path)
     dates = partition_dates(rebuilt)
     names = publish(spark, gold_history(rebuilt, dates), gold_root, database)
@@ -245,12 +277,9 @@ def late_day_rerun(
     if not date_list:
         return spark.createDataFrame([], "table_name STRING, report_date DATE, row_count BIGINT")
     dates = spark.createDataFrame([(d,) for d in date_list], "report_date DATE")
-    files = landed.join(
-        F.broadcast(dates.withColumnRenamed("report_date", "_d")), folder_date(F.col("object_key")) == F.col("_d"), "left_semi"
-    )
-    batch = load_batch(files, run_at, partition="folder")
-    write_silver(batch, silver_path, mode="replace")
+    batch = load_batch(landed.where(in_folders(F.col("object_key"), date_list)), run_at, partition="folder")
+    replace_partitions(batch, silver_path, SILVER_PARTITIONS, partitions_of(dates, "report_date"))
     prices = read_silver(spark, silver_path)
-    names = publish(spark, gold_history(prices, dates), gold_root, database)
+    names = publish(spark, gold_history(prices, dates), gold_root, database, date_list)
     return partition_counts(spark, names, dates).unionByName(silver_counts(prices, dates))
 

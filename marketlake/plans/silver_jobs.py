@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.keys import folder_date
-from marketlake.functions.timecols import instant_literal, partition_date
+from marketlake.functions.keys import folder_date, in_folders
+from marketlake.functions.timecols import date_parts, instant_literal, partition_date
 from marketlake.operators.audit import file_stats
 from marketlake.operators.bronze import bronze_rows
 from marketlake.operators.quality import clean_silver
 from marketlake.operators.silver import partition_filter, to_silver
-from marketlake.schemas import SILVER_COLUMNS
+from marketlake.schemas import SILVER_COLUMNS, SILVER_PARTITIONS
 from marketlake.session import new_run_dir
+from marketlake.sources.partitions import replace_partitions
 from marketlake.sources.silver import read_silver, write_silver
 
+LOG = logging.getLogger(__name__)
+
 
 class EmptyBatchError(RuntimeError):
     """A load batch without any asset row that has an id; nothing is written."""
@@ -24,7 +28,7 @@ class EmptyBatchError(RuntimeError):
 
 def landed_on(landed: DataFrame, day: dt.date) -> DataFrame:
     """Landed files of one fetch-day folder."""
-    return landed.where(folder_date(F.col("object_key")) == F.lit(day))
+    return landed.where(in_folders(F.col("object_key"), [day]))
 
 
 def load_batch(landed: DataFrame, run_at: dt.datetime, partition: str = "snapshot") -> DataFrame:
@@ -39,6 +43,11 @@ def load_batch(landed: DataFrame, run_at: dt.datetime, partition: str = "snapsho
     return to_silver(bronze, instant_literal(run_at), part)
 
 
+def partitions_of(days: DataFrame, column: str) -> DataFrame:
+    """The silver partitions of a table of dates."""
+    return days.select(*(part.alias(name) for part, name in zip(date_parts(F.col(column)), SILVER_PARTITIONS)))
+
+
 def require_valid_rows(batch: DataFrame, what: str) -> None:
     """Stop before any write when a batch holds no row with an id."""
     if batch.where(F.col("coin_id").isNotNull()).isEmpty():
@@ -53,7 +62,7 @@ def silver_load(
     Reads the files of folder ``as_of``, types them, stamps ``run_at`` and
     writes them as partition ``as_of`` (the run day), replacing that
     partition only, so loading the day again picks up late files without
-    duplicating rows.  Fails on a day without files or without valid rows.
+    duplicating rows.  Logs the number of rows written.  Fails on a day without files or without valid rows.
     """
     day_files = landed_on(landed, as_of)
     if day_files.isEmpty():
@@ -61,7 +70,9 @@ def silver_load(
     bronze = bronze_rows(day_files, keep=["object_key"], exact_numbers=False)
     batch = to_silver(bronze, instant_literal(run_at), F.lit(as_of))
     require_valid_rows(batch, f"load of {as_of}")
-    write_silver(batch, silver_path, mode="replace")
+    written = Observation("silver load")
+    write_silver(batch.observe(written, F.count(F.lit(1)).alias("rows")), silver_path, mode="replace")
+    LOG.info("%s rows written to silver for %s", written.get["rows"], as_of)
     return read_silver(spark, silver_path).where(partition_filter(as_of))
 
 
@@ -72,9 +83,9 @@ def silver_backfill(spark: SparkSession, landed: DataFrame, silver_path: str, ru
     rows written, rows with a coin_id, and corrupt files.
     """
     batch = load_batch(landed, run_at, partition="folder")
-    write_silver(batch, silver_path, mode="replace")
-    written = read_silver(spark, silver_path)
     loaded_days = landed.select(folder_date(F.col("object_key")).alias("load_date")).distinct()
+    replace_partitions(batch, silver_path, SILVER_PARTITIONS, partitions_of(loaded_days, "load_date"))
+    written = read_silver(spark, silver_path)
     rows = (
         written.withColumn("load_date", partition_date(F.col("year"), F.col("month"), F.col("day")))
         .join(F.broadcast(loaded_days), "load_date", "left_semi")
@@ -102,11 +113,14 @@ def silver_upsert(
     replaced), then written over them.  Merging the same batch again changes
     nothing.  Returns the whole merged table.
     """
-    batch = load_batch(landed, run_at).where(F.col("coin_id").isNotNull())
-    batch = batch.dropDuplicates(["coin_id", "snapshot_ts"])
+    decoded = new_run_dir(spark, "silver-upsert-batch")
+    loaded = load_batch(landed, run_at).where(F.col("coin_id").isNotNull())
+    # Decoded once; several steps below read it.
+    write_silver(loaded.dropDuplicates(["coin_id", "snapshot_ts"]), decoded, mode="append")
+    batch = read_silver(spark, decoded)
     history = read_silver(spark, silver_path)
     keys = batch.select("coin_id", "snapshot_ts").distinct()
-    part = ["year", "month", "day"]
+    part = SILVER_PARTITIONS
     touched = (
         history.join(keys, ["coin_id", "snapshot_ts"], "left_semi")
         .select(*part)
@@ -115,17 +129,21 @@ def silver_upsert(
     )
     kept = history.join(touched, part, "left_semi").join(keys, ["coin_id", "snapshot_ts"], "left_anti")
     merged = kept.select(*SILVER_COLUMNS).unionByName(batch.select(*SILVER_COLUMNS))
-    staging = new_run_dir(spark, "silver-upsert-stage")
-    write_silver(merged, staging, mode="append")
-    write_silver(read_silver(spark, staging), silver_path, mode="replace")
+    covered = new_run_dir(spark, "silver-upsert-partitions")
+    touched.write.parquet(covered)
+    replace_partitions(merged, silver_path, part, spark.read.schema(touched.schema).parquet(covered))
     return read_silver(spark, silver_path)
 
 
 def clean_silver_job(spark: SparkSession, prices: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write cleaned silver (partitioned by year/month/day) and the rejected rows; return the clean table."""
+    """Write cleaned silver and the rejected rows, both partitioned by year/month/day; return the clean table.
+
+    Cleaning the same partitions again replaces them in both tables.
+    """
     clean, rejected = clean_silver(prices)
-    write_silver(clean, clean_path, mode="replace")
-    rejected.write.mode("append").parquet(quarantine_path)
+    covered = prices.select(*SILVER_PARTITIONS).distinct()
+    replace_partitions(clean, clean_path, SILVER_PARTITIONS, covered)
+    replace_partitions(rejected, quarantine_path, SILVER_PARTITIONS, covered)
     return read_silver(spark, clean_path)
 
 

@@ -6,6 +6,8 @@ until the table's partitions are recovered from the folder listing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.schemas import SILVER_DDL
@@ -41,6 +43,14 @@ def recover_partitions(spark: SparkSession, qualified_name: str) -> None:
     spark.catalog.refreshTable(qualified_name)
 
 
+def add_report_dates(spark: SparkSession, qualified_name: str, days: list[dt.date]) -> None:
+    """Make the folders of some report dates visible to SQL without listing the others."""
+    if days:
+        parts = " ".join(f"PARTITION (report_date=DATE'{day:%Y-%m-%d}')" for day in days)
+        spark.sql(f"ALTER TABLE {qualified_name} ADD IF NOT EXISTS {parts}")
+    spark.catalog.refreshTable(qualified_name)
+
+
 def run_sql(spark: SparkSession, query: str) -> DataFrame:
     """Run a SQL string over the registered tables."""
     return spark.sql(query)
