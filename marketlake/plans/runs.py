@@ -20,6 +20,7 @@ from marketlake.functions.timecols import instant_literal, parse_report_date
 from marketlake.operators import audit, bronze, encode, gold, quality, reports, silver, stats, universe
 from marketlake.operators.gold import partition_dates
 from marketlake.plans import archive_jobs, gold_jobs, silver_jobs
+from marketlake.schemas import BRONZE_FIELDS
 from marketlake.session import new_name, new_run_dir
 from marketlake.sources import landing
 from marketlake.sources.silver import read_silver, write_silver
@@ -104,6 +105,13 @@ def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bronze_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The asset rows of the latest landed day, all fields as text, and one row for each broken file."""
+    landed = read_fetch_files(spark, tables_dir)
+    day = silver_jobs.landed_on(landed, latest_folder_date(landed))
+    return bronze.bronze_rows(day).select(*BRONZE_FIELDS, "snapshot_ts", "_corrupt_record")
+
+
 def silver_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows of all landed files typed into silver rows, stamped with a fixed run time."""
     landed = read_fetch_files(spark, tables_dir)

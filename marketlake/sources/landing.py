@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.keys import day_folder, folder_date
+from marketlake.session import new_run_dir
 from marketlake.schemas import BRONZE_FIELDS, LANDED_RECORD_SCHEMA
 
 NTZ_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -42,32 +43,34 @@ def read_landing_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     return read_landing(spark, day_folder(root, day), root)
 
 
-def land_records(records: DataFrame, root: str, parallel_days: int = 8) -> None:
+def land_records(records: DataFrame, root: str, parallel_days: int = 16) -> None:
     """Append bronze records as JSON lines under ``raw/YYYY/MM/DD`` of their fetch date.
 
     ``records`` holds ``object_key``, ``snapshot_ts`` and the bronze text
     fields.  Each fetch (object key) gets a new folder ``fetch=<file name>``
     inside its day folder holding one new file; earlier files are kept.
-    Timestamps are written with microseconds.
+    Timestamps are written with microseconds.  The records are worked out once
+    and staged by fetch date; each day is then a write job of its own, of which
+    ``parallel_days`` run side by side, and reads only its own part.
     """
-    staged = records.select(
+    spark = records.sparkSession
+    dated = records.select(
         folder_date(F.col("object_key")).alias("fetch_date"),
         F.regexp_extract("object_key", r"([^/]+?)(\.json)?$", 1).alias("fetch"),
         "snapshot_ts",
         *BRONZE_FIELDS,
     )
+    folder = new_run_dir(spark, "landing-by-day")
+    dated.where("fetch_date IS NOT NULL").write.partitionBy("fetch_date").parquet(folder)
+    staged = spark.read.schema(dated.schema).parquet(folder)
     # One value per fetch day: a bounded list.
-    days = [r.fetch_date for r in staged.select("fetch_date").where("fetch_date IS NOT NULL").distinct().collect()]
-
-    cores = records.sparkSession.sparkContext.defaultParallelism
+    days = [r.fetch_date for r in staged.select("fetch_date").distinct().collect()]
 
     def land_day(day: dt.date) -> None:
         (
             staged.where(F.col("fetch_date") == F.lit(day))
             .drop("fetch_date")
-            # An explicit count keeps adaptive execution from merging a day's many
-            # small fetches into one task that would create every file in turn.
-            .repartition(cores, "fetch")
+            .repartition("fetch")
             .write.mode("append")
             .partitionBy("fetch")
             .option("timestampNTZFormat", NTZ_MICROS_FORMAT)
@@ -75,8 +78,6 @@ def land_records(records: DataFrame, root: str, parallel_days: int = 8) -> None:
             .json(day_folder(root, day))
         )
 
-    # Each day is its own write job; running them side by side overlaps the
-    # per-file commit work that dominates small-file writes.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(days)))) as pool:
         list(pool.map(land_day, sorted(days)))
 

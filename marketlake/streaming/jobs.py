@@ -161,23 +161,24 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
 DEDUP_SCHEMA = SILVER_SCHEMA
 
 
-def stream_dedup(rows: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def stream_dedup(
+    rows: DataFrame, result_path: str, checkpoint: str, available_now: bool = True, writers_per_date: int = 8
+) -> StreamingQuery:
     """Append only the first load of each (coin_id, snapshot_ts); later re-loads are dropped however late.
 
     Instead of keeping every key in streaming state, each micro-batch is
     checked against the result table itself, which is partitioned by
     snapshot_date so only the dates present in the batch are read.  A replayed
-    batch finds its rows already there and appends nothing.
+    batch finds its rows already there and appends nothing.  Repeats within a
+    batch are dropped before it is shuffled, and ``writers_per_date`` tasks
+    share the rows of a date; raise it where a date holds very many.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         w = Window.partitionBy("coin_id", "snapshot_ts").orderBy("processed_at")
-        # Micro-batch plans are not re-planned adaptively, so size the shuffle to the cluster.
-        cores = spark.sparkContext.defaultParallelism
-        keyed = batch.repartition(cores, "coin_id", "snapshot_ts")
         # The micro-batch is used twice below; keep it rather than read the source again.
-        first = keyed.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k").persist()
+        first = batch.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k").persist()
         try:
             dates = [r.snapshot_date for r in first.select("snapshot_date").distinct().collect()]
             if not dates:
@@ -188,10 +189,10 @@ def stream_dedup(rows: DataFrame, result_path: str, checkpoint: str, available_n
                 seen = seen.where(F.col("snapshot_date").isin(dates)).select("coin_id", "snapshot_ts")
                 cond = first["coin_id"].eqNullSafe(seen["coin_id"]) & (first["snapshot_ts"] == seen["snapshot_ts"])
                 fresh = first.join(seen, cond, "left_anti")
-            # One task per date, so each batch adds one file per date it touches.
+            writer = F.pmod(F.xxhash64("coin_id", "snapshot_ts"), F.lit(writers_per_date))
             (
                 fresh.select(*SILVER_COLUMNS)
-                .repartition("snapshot_date")
+                .repartition("snapshot_date", writer)
                 .write.mode("append")
                 .partitionBy("snapshot_date")
                 .parquet(result_path)

@@ -1,13 +1,17 @@
 """Landing, backfill and payload encoding checked against a plain reading of the same rows."""
 
+import datetime as dt
 import json
 import math
 import os
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from marketlake.operators.bronze import bronze_rows
 from marketlake.plans import runs
+from marketlake.sources.landing import read_landing_day
 from tests import bodies
 from tests.compare import duck, same_rows
 from tests.test_payload import fetch_ts
@@ -81,3 +85,22 @@ def test_payload_encode_matches_deduplicated_rows(spark, sf0001):
         want = sorted(expected[r.snapshot_ts], key=order)
         assert r.n_assets == len(want)
         assert json.loads(r.payload) == want
+
+
+def test_files_of_a_day_folder_are_read_whole(spark, tmp_path):
+    # Two fetch files made up for the test, one over several lines, and one of another day.
+    for key, body in {
+        "raw/2026/01/02/top_100_crypto_030405.json": '[\n {"id": "a",\n "current_price": 1.50}\n]',
+        "raw/2026/01/02/watch_quorvex_030405000006.json": '[{"id": "b"',
+        "raw/2026/01/03/top_100_crypto_030405.json": '[{"id": "c"}]',
+    }.items():
+        file = tmp_path / key
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(body)
+    rows = bronze_rows(read_landing_day(spark, str(tmp_path), dt.date(2026, 1, 2))).collect()
+    assert {(r.id, r.current_price, r.snapshot_ts.microsecond, r._corrupt_record) for r in rows} == {
+        ("a", "1.50", 0, None),
+        (None, None, 6, '[{"id": "b"'),
+    }
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_landing_day(spark, str(tmp_path), dt.date(2026, 1, 9))
