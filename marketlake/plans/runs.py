@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.keys import folder_date
 from marketlake.functions.timecols import instant_literal, parse_report_date
-from marketlake.operators import audit, bronze, encode, gold, quality, reports, silver, stats, universe
+from marketlake.operators import audit, bronze, encode, gold, market, monitoring, quality, reports, silver, stats, universe
 from marketlake.operators.gold import partition_dates
 from marketlake.plans import archive_jobs, gold_jobs, silver_jobs
 from marketlake.schemas import BRONZE_FIELDS
@@ -416,3 +416,26 @@ def catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ORDER BY market_cap_usd DESC NULLS LAST, report_date, symbol LIMIT 10",
     )
 
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.quality_report(read_prices(spark, tables_dir))
+
+
+def gold_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the gold tables published before a reload would change to, recomputed from the reloaded history."""
+    prices = read_table(spark, tables_dir, "reloaded_history")
+    recomputed = gold.gold_history(prices, partition_dates(prices))
+    before = {"market_leaders": "leaders_before_reload", "liquidity_analysis": "liquidity_before_reload", "coin_trends": "trends_before_reload"}
+    parts = [
+        monitoring.gold_diff(archive_jobs.typed_archive(read_table(spark, tables_dir, name), table), recomputed[table], table)
+        for table, name in before.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.market_beta(read_prices(spark, tables_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.keys import folder_date
 from marketlake.operators import reports
 from marketlake.operators.gold import gold_history
+from marketlake.operators.monitoring import gold_diff
 from marketlake.plans import gold_jobs, silver_jobs
 from marketlake.session import new_name, new_run_dir
 from marketlake.sources.gold import read_gold
@@ -101,3 +102,22 @@ def test_infinite_ratios_count_in_a_symbols_total(spark):
     rows = [("a", 1.5), ("a", inf), ("b", inf), ("c", inf), ("c", -inf), ("d", nan), ("d", 1.0), ("e", None), ("f", 0.1), ("f", 0.2)]
     found = {r.symbol: str(r.total_ratio) for r in reports.liquidity_by_symbol(spark.createDataFrame(rows, "symbol string, liquidity_ratio double")).collect()}
     assert found == {"a": "inf", "b": "inf", "c": "nan", "d": "nan", "e": "None", "f": "0.3"}
+
+
+def test_gold_diff_finds_planted_differences(spark):
+    nan = float("nan")
+    schema = "coin_id string, symbol string, price_usd double, market_cap_usd double, report_date date"
+    published = [
+        ("a", "x", 1.0, 5.0, D1), ("a", "x", 1.0, 5.0, D1), ("b", None, nan, None, D1), ("c", "z", 2.0, 7.0, D1),
+        ("a", "x", 1.0, 5.0, D2), ("a", "x", 3.0, 5.0, D2), ("gone", "g", 1.0, 1.0, D3),
+    ]
+    recomputed = [
+        ("a", "x", 1.0 + 1e-12, 5.0, D1), ("b", None, nan, None, D1), ("c", "z", 2.5, None, D1),
+        ("a", "x", 1.0, 5.0, D2), ("a", "x", 3.0, 5.0, D2), ("a", "x", 4.0, 5.0, D2),
+    ]
+    found = gold_diff(spark.createDataFrame(published, schema), spark.createDataFrame(recomputed, schema), "market_leaders")
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        (D1, "price_usd", 1, 0, 0), (D1, "market_cap_usd", 1, 0, 0),
+        (D2, "price_usd", 0, 0, 1), (D2, "market_cap_usd", 0, 0, 1),
+        (D3, "price_usd", 0, 1, 0), (D3, "market_cap_usd", 0, 1, 0),
+    }
