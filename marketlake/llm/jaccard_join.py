@@ -168,7 +168,7 @@ def region_roots(sets: np.ndarray, edges: np.ndarray, percent: int) -> np.ndarra
 
 
 def _joined(percent: int):
-    """(region, doc_id, shingles), sorted by region -> links (a, b) that tie the linked documents of each region."""
+    """(region, doc_id, shingles), sorted by both -> (a, b): each linked document with the smallest that it reaches in its region."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "region"):
@@ -277,14 +277,16 @@ def jaccard_components(
     for division in range(MAX_DIVISIONS + 1):
         weight = parts.groupBy("region").agg(F.sum(F.size("shingles")).alias("weight"), F.max("whole").alias("final"))
         large = stored(weight.filter(F.col("weight") > region_shingles).filter("NOT final").select("region"), "large-regions")
-        small = parts.join(large, "region", "left_anti").repartition("region").sortWithinPartitions("region")
+        small = parts.join(large, "region", "left_anti").repartition("region").sortWithinPartitions("region", "doc_id")
         found = stored(small.select("region", "doc_id", "shingles").mapInArrow(_joined(percent), "a long, b long"), "links")
         links = found if links is None else links.unionByName(found)
         if large.isEmpty():
             break
         to_pivots, parts = _divided(parts.join(large, "region"), percent, region_shingles, pivots, division == MAX_DIVISIONS - 1)
         links = links.unionByName(to_pivots)
-    components = stored(connected_components(links), "components")
+    # Without a division, every region held all that its documents are linked with.
+    whole = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    components = whole if division == 0 else stored(connected_components(links), "components")
     named = classes.join(components, classes["first"] == components["id"], "left").select("a", "b", F.coalesce("component", "first").alias("component"))
     return signed.join(stored(named, "named-sets"), ["a", "b"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
