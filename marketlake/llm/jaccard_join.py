@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import flat, mixed, run_hashes, whole_groups
+from marketlake.llm.arrays import flat, mixed, run_hashes, small, whole_groups
 from marketlake.llm.components import connected_components
 from marketlake.llm.text import ascii_lower, stored, text_of, words
 
@@ -86,7 +86,7 @@ def _signatures(shingle: int, percent: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets, edges = _shingle_sets(batch.column("hashes"), shingle)
             n = np.diff(edges)
             bands = size_bands(percent, int(n.max(initial=0)))
@@ -126,7 +126,7 @@ def _signatures(shingle: int, percent: int):
 
 def _sets(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets, edges = _shingle_sets(batch.column("hashes"), shingle)
             lists = pa.LargeListArray.from_arrays(edges, sets.view(np.int64)).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict({"region": batch.column("region"), "doc_id": batch.column("doc_id"), "shingles": lists})

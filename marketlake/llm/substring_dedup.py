@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import BASES, flat, run_hashes, run_minima, whole_groups
+from marketlake.llm.arrays import BASES, flat, run_hashes, run_minima, small, whole_groups
 from marketlake.llm.text import bind, stored, text_of, words
 
 WINDOW = 50
@@ -39,7 +39,7 @@ def _super_kmers(window: int, gram: int):
     """(doc_id, hashes) -> (minimiser, doc_id, start, n): n windows from word ``start`` on share the minimiser."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             values, edges = flat(batch.column("hashes"))
             if len(values) < window:
                 continue
@@ -119,10 +119,10 @@ def repeated_passages(
     docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, bucket: int = BUCKET_STRINGS
 ) -> DataFrame:
     """Windows that start in a document with a smaller id, too: (doc_id, spans of start and n windows)."""
-    worded = docs.select(F.col(key).cast("long").alias("doc_id"), words(text_of(text)).alias("words"))
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
     gram = min(GRAM, window)
     kmers = stored(
-        worded.select("doc_id", _hashes(F.col("words")).alias("hashes")).mapInArrow(
+        texts.select("doc_id", _hashes(words(F.col("text"))).alias("hashes")).mapInArrow(
             _super_kmers(window, gram), "minimiser long, doc_id long, start int, n int"
         ),
         "super-k-mers",
@@ -146,7 +146,7 @@ def repeated_passages(
 
         return F.transform("kmers", string)
 
-    strings = worded.join(travelling, "doc_id").select("doc_id", F.inline(bind(F.col("words"), packed)))
+    strings = texts.join(travelling, "doc_id").select("doc_id", F.inline(bind(words(F.col("text")), packed)))
     met = (
         strings.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("buckets")))
         .repartition("minimiser", "salt")
@@ -172,14 +172,15 @@ def drop_repeated_passages(
     words; a NULL text has none.  Passages repeated only within one document stay.
     """
     spans = repeated_passages(docs, key, text, window, bucket)
-    worded = docs.select(F.col(key).cast("long").alias("doc_id"), words(text_of(text)).alias("words"))
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
 
     def kept(all_words: Column) -> Column:
         covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["n"] + (window - 2))))
         left = F.array_except(F.sequence(F.lit(0), F.size(all_words) - 1), covered)
         return F.transform(left, lambda i: F.get(all_words, i))
 
-    cut = worded.join(spans, "doc_id", "left").select(
+    # Texts are shorter to send than their words, so they are split after the join.
+    cut = texts.join(spans, "doc_id", "left").withColumn("words", words(F.col("text"))).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.when(F.col("spans").isNull(), F.col("words")).otherwise(bind(F.col("words"), kept)).alias("left"),
