@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.keys import fetch_ts, folder_date
@@ -109,9 +109,9 @@ def symbol_renames(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
         time_bucket(F.col("snapshot_ts"), bucket_seconds).alias("_bucket"),
     )
     # One row per (asset, fetch, load run); rows tied on it are read as one symbol.
-    keys = rows.groupBy("coin_id", "_bucket", "_order").agg(
-        F.max("sym").alias("sym"), F.min("snapshot_ts").alias("snapshot_ts")
-    )
+    # All steps within an hour use the layout that is set here.
+    tied = Window.partitionBy("coin_id", "_bucket", "_order").orderBy(F.col("sym").desc())
+    keys = rows.repartition("coin_id", "_bucket").withColumn("_rank", F.row_number().over(tied)).where("_rank = 1").drop("_rank")
     changes = previous_value(keys, "coin_id", "_order", "sym", "_bucket", unique=True).where(
         F.col("prev").isNotNull() & (F.col("prev") != F.col("sym"))
     )

@@ -167,45 +167,29 @@ def trends_history(prices: DataFrame, report_dates: DataFrame | None = None) ->
     last_report = report_dates.agg(F.max("report_date")).first()[0]
     if last_report is None:
         last_report = dt.date(1970, 1, 1)
-    # Report-date stubs: each group on every report date from its first snapshot date.
-    firsts = daily.groupBy("coin_id", "symbol").agg(F.min("date").alias("first_date"))
-    stubs = (
-        firsts.where(F.col("first_date") <= F.lit(last_report))
-        .select(
-            "coin_id",
-            "symbol",
-            F.explode(F.sequence(F.col("first_date"), F.lit(last_report))).alias("date"),
-        )
-        # One row per calendar day at most, so broadcasting the date list is bounded.
-        .join(F.broadcast(report_dates.withColumnRenamed("report_date", "date")), "date", "left_semi")
-    )
-    state_cols = ["first_key", "first_price", "last_key", "last_price", "price_sum", "price_count", "has_nan"]
-    stub_rows = stubs.select(
-        "coin_id", "symbol", "date", *[F.lit(None).alias(c) for c in state_cols], F.lit(True).alias("is_report")
-    )
-    day_rows = daily.select("coin_id", "symbol", "date", *state_cols, F.lit(False).alias("is_report"))
-    both = day_rows.unionByName(stub_rows, allowMissingColumns=False)
-    w = (
-        Window.partitionBy("coin_id", "symbol")
-        .orderBy("date", "is_report")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = both.select(
+    days = Window.partitionBy("coin_id", "symbol").orderBy("date")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.where(F.col("date") <= F.lit(last_report)).select(
         "coin_id",
         "symbol",
         "date",
-        "is_report",
-        F.min_by("first_price", "first_key").over(w).alias("initial_price"),
-        F.max_by("last_price", "last_key").over(w).alias("current_price"),
-        F.sum("price_sum").over(w).alias("s"),
-        F.sum("price_count").over(w).alias("n"),
-        F.max("has_nan").over(w).alias("nan"),
-    ).where("is_report")
-    running = running.withColumn(
-        "avg_price_period",
-        F.when(F.col("nan"), F.lit(float("nan"))).when(F.col("n") > 0, F.col("s") / F.col("n")),
+        F.date_sub(F.lead("date").over(days), 1).alias("until"),
+        F.min_by("first_price", "first_key").over(so_far).alias("initial_price"),
+        F.max_by("last_price", "last_key").over(so_far).alias("current_price"),
+        F.sum("price_sum").over(so_far).alias("s"),
+        F.sum("price_count").over(so_far).alias("n"),
+        F.max("has_nan").over(so_far).alias("nan"),
+    )
+    # A day's state holds for every report date up to the group's next day.
+    lasting = F.sequence("date", F.coalesce("until", F.lit(last_report)))
+    reported = running.withColumn("date", F.explode(lasting)).join(
+        # One row per calendar day at most, so broadcasting the date list is bounded.
+        F.broadcast(report_dates.withColumnRenamed("report_date", "date")),
+        "date",
+        "left_semi",
     )
-    return _trend_columns(running, F.col("date"))
+    mean = F.when(F.col("nan"), F.lit(float("nan"))).when(F.col("n") > 0, F.col("s") / F.col("n"))
+    return _trend_columns(reported.withColumn("avg_price_period", mean), F.col("date"))
 
 
 def gold_tables(prices: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
