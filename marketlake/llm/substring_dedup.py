@@ -122,7 +122,7 @@ def repeated_passages(
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
     gram = min(GRAM, window)
     kmers = stored(
-        texts.select("doc_id", _hashes(words(F.col("text"))).alias("hashes")).mapInArrow(
+        texts.filter("doc_id IS NOT NULL").select("doc_id", _hashes(words(F.col("text"))).alias("hashes")).mapInArrow(
             _super_kmers(window, gram), "minimiser long, doc_id long, start int, n int"
         ),
         "super-k-mers",
@@ -169,7 +169,7 @@ def drop_repeated_passages(
 
     Windows are judged on the texts as they come in, and ``kept`` joins the
     other words by single spaces.  A text shorter than a window keeps all its
-    words; a NULL text has none.  Passages repeated only within one document stay.
+    words, and so does a document without an id; a NULL text has none.  Passages repeated only within one document stay.
     """
     spans = repeated_passages(docs, key, text, window, bucket)
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
