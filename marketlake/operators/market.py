@@ -1,4 +1,4 @@
-"""How assets move with the market as a whole."""
+"""How assets move: with the market as a whole, and from one day to the next."""
 
 from __future__ import annotations
 
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from marketlake.operators.quality import latest_per_day
 
 
+# Log moves beyond this count as this much, so that one broken price does not bend the model.
+LARGEST_MOVE = 0.2
+
+
 def _usable(x: Column) -> Column:
     return F.when((x > 0) & ~F.isnan(x) & (x < float("inf")), x)
 
@@ -52,3 +56,53 @@ def market_beta(prices: DataFrame) -> DataFrame:
             F.try_divide(F.col("together"), F.sqrt("market_var") * F.sqrt("own_var")).alias("correlation"),
         )
     )
+
+
+def price_forecast(prices: DataFrame, test_days: int = 30) -> DataFrame:
+    """Each asset's next daily price, for the last ``test_days`` dates and the day after the last.
+
+    The model says how much of a day's move carries over to the next: the slope
+    of the next log move on the last one, over all assets.  For every forecast
+    date it is fitted to the dates before that alone, so later rows change no
+    prediction.  An asset gets a forecast if it has a price on the date before.
+    """
+    daily = (
+        latest_per_day(prices)
+        .where(F.col("coin_id").isNotNull())
+        .select("coin_id", "snapshot_date", _usable(F.col("price_usd")).alias("price"))
+        .where(F.col("price").isNotNull())
+    )
+    in_order = Window.orderBy("snapshot_date")
+    # One row per calendar day at most: small tables, which may sit in one task or go to every one.
+    calendar = prices.select("snapshot_date").distinct().select(
+        "snapshot_date",
+        F.coalesce(F.lead("snapshot_date").over(in_order), F.date_add("snapshot_date", 1)).alias("forecast_date"),
+        F.row_number().over(Window.orderBy(F.col("snapshot_date").desc())).alias("_age"),
+    )
+    last = daily.join(F.broadcast(calendar), "snapshot_date")
+    before = last.select("coin_id", F.col("forecast_date").alias("snapshot_date"), F.col("price").alias("old_price"))
+    actual = daily.select("coin_id", F.col("snapshot_date").alias("forecast_date"), F.col("price").alias("actual_price"))
+
+    def move(new: str, old: str) -> Column:
+        change = F.ln(F.col(new) / F.col(old))
+        return F.when(change.isNotNull(), F.greatest(F.lit(-LARGEST_MOVE), F.least(F.lit(LARGEST_MOVE), change)))
+
+    moves = (
+        last.join(before, ["coin_id", "snapshot_date"], "left")
+        .join(actual, ["coin_id", "forecast_date"], "left")
+        .withColumns({"_last": move("price", "old_price"), "_next": move("actual_price", "price")})
+    )
+    known = F.col("_last").isNotNull() & F.col("_next").isNotNull()
+    sums = moves.groupBy("forecast_date").agg(
+        F.sum(F.when(known, F.col("_last") * F.col("_next"))).alias("xy"), F.sum(F.when(known, F.col("_last") ** 2)).alias("xx")
+    )
+    earlier = Window.orderBy("forecast_date").rowsBetween(Window.unboundedPreceding, -1)
+    fitted = sums.select(
+        "forecast_date", F.coalesce(F.try_divide(F.sum("xy").over(earlier), F.sum("xx").over(earlier)), F.lit(0.0)).alias("_slope")
+    )
+    predicted = F.col("price") * F.exp(F.col("_slope") * F.coalesce("_last", F.lit(0.0)))
+    return (
+        moves.where(F.col("_age") <= test_days + 1)
+        .join(F.broadcast(fitted), "forecast_date")
+        .select("coin_id", "forecast_date", F.col("price").alias("last_price"), "actual_price", predicted.alias("predicted_price"))
+    )

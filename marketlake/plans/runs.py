@@ -439,3 +439,7 @@ def gold_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.market_beta(read_prices(spark, tables_dir))
+
+
+def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.price_forecast(read_prices(spark, tables_dir))
