@@ -206,7 +206,8 @@ def _divided(large: DataFrame, percent: int, limit: int, pivots: int, last: bool
     A region that pivots hardly divide, as all its documents are alike, is cut
     into blocks instead, and every two blocks form a region.
     """
-    sizes = large.groupBy("region").agg(F.sum(F.size("shingles")).alias("weight"), F.count(F.lit(1)).alias("docs"))
+    # Written, as are the finished regions below, so that joins can split the rows of a very large region.
+    sizes = stored(large.groupBy("region").agg(F.sum(F.size("shingles")).alias("weight"), F.count(F.lit(1)).alias("docs")), "region-sizes")
     order = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("doc_id", "region"), "doc_id"))
     chosen = stored(
         large.withColumn("pivot", order)
@@ -224,8 +225,9 @@ def _divided(large: DataFrame, percent: int, limit: int, pivots: int, last: bool
     )
     links = near.filter("linked AND doc_id != pivot_id").select(F.col("doc_id").alias("a"), F.col("pivot_id").alias("b"))
     # A region is finished once one pivot is linked with all of it.
-    finished = near.filter("linked").groupBy("region", "pivot").agg(F.count(F.lit(1)).alias("n")).join(sizes, "region").filter("n = docs")
-    open_ = large.join(finished.select("region").distinct(), "region", "left_anti")
+    reached = near.filter("linked").groupBy("region", "pivot").agg(F.count(F.lit(1)).alias("n")).join(sizes, "region")
+    finished = stored(reached.filter("n = docs").select("region").distinct(), "finished-regions")
+    open_ = large.join(finished, "region", "left_anti")
 
     known = near.groupBy("region", "doc_id").agg(F.map_from_entries(F.collect_list(F.struct("pivot", "distance"))).alias("known"))
     reach = 2 * (1 - percent / 100) + 1e-9
