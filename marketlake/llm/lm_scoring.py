@@ -88,10 +88,9 @@ def train_models(docs: DataFrame, text: str = "text", target: str = "target", sl
             chosen = batch.column("target").to_numpy(zero_copy_only=False)
             for data, row in _pieces(batch.column("text")):
                 inside, wanted = row >= 0, (row >= 0) & chosen[row]
-                for slots in _slots(data, slot_bits):
-                    for s in slots:
-                        total[0] += np.bincount(s[wanted], minlength=1 << slot_bits)
-                        total[1] += np.bincount(s[inside], minlength=1 << slot_bits)
+                slots = np.stack([s for pair in _slots(data, slot_bits) for s in pair])
+                for i, chosen_bytes in enumerate((wanted, inside)):
+                    total[i] += np.bincount(slots[:, chosen_bytes].ravel(), minlength=1 << slot_bits)
         used = np.flatnonzero(total[1])
         yield pa.RecordBatch.from_pydict({"slot": used, "target": total[0][used], "background": total[1][used]})
 

@@ -66,4 +66,5 @@ def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much better a model of good documents predicts each document than one of the whole corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target"))
-    return score_documents(docs, train_models(docs.join(good, "doc_id", "left")))
+    # Labels grow with the corpus, so they are joined in the same way at every size.
+    return score_documents(docs, train_models(docs.join(good.hint("merge"), "doc_id", "left")))
