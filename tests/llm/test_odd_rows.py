@@ -44,7 +44,7 @@ def test_scores(spark, docs):
     model = fit_quality(docs, docs.filter("doc_id = 1"))
     assert docs.select(model.score(F.col("text")).alias("s")).filter("s BETWEEN 0 AND 1").count() == len(ROWS)
     assert docs.select(fingerprint(F.col("text")).alias("f")).distinct().count() == 3
-    models = train_models(docs.withColumn("target", F.lit(None).cast("boolean")), slot_bits=12)
+    models = train_models(docs.withColumn("target", F.lit(None).cast("boolean")))
     assert score_documents(docs, models).count() == len(ROWS)
     found = benchmark_matches(docs, spark.createDataFrame([(None, LONG), (None, None)], "item_id long, text string"))
     assert {r.doc_id for r in found.collect()} == {1, 2}

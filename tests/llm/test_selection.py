@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,7 +112,7 @@ def test_language_models_prefer_the_target_domain(spark):
     rng = random.Random(8)
     rows = [(i, "".join(rng.choice("abcd " if i % 2 else "wxyz ") for _ in range(300)), i % 2 == 1 and i < 100) for i in range(200)]
     docs = spark.createDataFrame([*rows, (500, None, None), (501, "", False)], "doc_id long, text string, target boolean")
-    models = train_models(docs, slot_bits=16)
+    models = train_models(docs)
     scores = {r.doc_id: r for r in score_documents(docs, models).collect()}
     # The background knows the target's texts, too, but wastes less on the others.
     assert max(scores[i].difference for i in range(1, 200, 2)) < min(scores[i].difference for i in range(0, 200, 2))
@@ -119,9 +121,42 @@ def test_language_models_prefer_the_target_domain(spark):
     assert alone.target_loss == pytest.approx(scores[3].target_loss)
 
 
+def test_losses_are_those_of_the_text_alone_in_a_varied_corpus(spark):
+    rng = random.Random(9)
+    rows = [(i, "".join(chr(rng.randrange(97, 123)) for _ in range(2000)), i % 3 == 0) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
+    counts = Counter(), Counter()
+    for _, text, target in rows:
+        padded = "\n" * 4 + text
+        for k in range(4, len(padded)):
+            for length in (5, 3, 1):
+                part = padded[k + 1 - length : k + 1]
+                for c in counts if target else counts[1:]:
+                    c[part] += 1
+                    c["before", part[:-1]] += 1
+
+    def loss(text, c, scale):
+        padded, total = "\n" * 4 + text, 0.0
+        for k in range(4, len(padded)):
+            chance = 1 / 256
+            for length in (1, 3, 5):
+                part = padded[k + 1 - length : k + 1]
+                chance = (c[part] * scale + 2 * chance) / (c["before", part[:-1]] * scale + 2)
+            total -= math.log(chance)
+        return total / len(text)
+
+    strange = (1000, "Not seen in any of them: \u00e4", False)
+    more = spark.createDataFrame([*rows[:5], strange], docs.schema)
+    found = {r.doc_id: r for r in score_documents(more, train_models(docs)).collect()}
+    for i, text, _ in [*rows[:5], strange]:
+        text = text.encode().decode("latin-1")
+        assert found[i].target_loss == pytest.approx(loss(text, counts[0], 1))
+        assert found[i].background_loss == pytest.approx(loss(text, counts[1], 1 / 3))
+
+
 def test_selection_of_nothing(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mix(none).count() == 0
     assert benchmark_matches(none, spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")).count() == 0
     assert benchmark_matches(spark.createDataFrame(documents(), SCHEMA), spark.createDataFrame([], "item_id long, text string")).count() == 0
-    assert score_documents(none, train_models(none.withColumn("target", F.lit(True)), slot_bits=12)).count() == 0
+    assert score_documents(none, train_models(none.withColumn("target", F.lit(True)))).count() == 0
