@@ -6,6 +6,11 @@ fingerprints of their words.  Fingerprints are compared by twelve blocks: two
 that differ in at most eleven bits agree on one block at least, so no pair
 within that distance is missed.  Those pairs are then checked exactly, by the
 weight of the shingles that they share.
+
+Where a document quotes most of an item and then goes on differently, the
+fingerprints can differ in more bits.  A window is therefore also checked
+against the items whose shingles it was cut for, at any distance, unless the
+whole document has too few of an item's shingles.
 """
 
 from __future__ import annotations
@@ -96,25 +101,40 @@ def benchmark_matches(
     items = stored(
         benchmark.select(F.col(item).alias("item_id"), _word_hashes(text_of("text")).alias("words"))
         .filter(F.size("words") >= SHINGLE)
-        .select("item_id", "words", F.size("words").alias("n_words"), _shingles(F.col("words")).alias("shingles")),
+        .select(
+            F.monotonically_increasing_id().alias("number"),
+            "item_id",
+            "words",
+            F.size("words").alias("n_words"),
+            _shingles(F.col("words")).alias("shingles"),
+        ),
         "benchmark-items",
     )
-    anchors = stored(
-        items.select("n_words", F.posexplode("shingles").alias("offset", "shingle")).distinct(), "benchmark-shingles"
-    )
+    anchors = stored(items.select("number", "n_words", F.posexplode("shingles").alias("offset", "shingle")), "benchmark-shingles")
     sent = F.broadcast(anchors) if anchors.count() <= MAX_SENT_SHINGLES else anchors
 
     hashed = docs.select(F.col(key).alias("doc_id"), _word_hashes(text_of(text)).alias("words"))
-    starts = (
+    met = (
         hashed.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
         .join(sent, "shingle")
-        .select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("position"), "n_words")
+        .groupBy("doc_id", "number", "n_words")
+        .agg(
+            F.collect_set(F.greatest(F.col("at") - F.col("offset"), F.lit(0))).alias("positions"),
+            F.size(F.collect_set("at")).alias("shared"),
+        )
+    )
+    # No window shares more of an item than the whole document does.
+    enough = F.col("shared") / (F.col("n_words") - SHINGLE + 1) >= similarity
+    starts = (
+        met.select("doc_id", "n_words", F.when(enough, F.col("number")).alias("number"), F.explode("positions").alias("position"))
+        .groupBy("doc_id", "position", "n_words")
+        .agg(F.collect_set("number").alias("numbers"))
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("position", "n_words")).alias("starts"))
+        .agg(F.collect_list(F.struct("position", "n_words", "numbers")).alias("starts"))
     )
     windows = hashed.join(starts, "doc_id").select("doc_id", "words", F.explode("starts").alias("s"))
     windows = windows.select(
-        "doc_id", "s.position", "s.n_words", F.slice("words", F.col("s.position") + 1, F.col("s.n_words")).alias("words")
+        "doc_id", "s.position", "s.n_words", "s.numbers", F.slice("words", F.col("s.position") + 1, F.col("s.n_words")).alias("words")
     )
     windows = stored(windows.withColumn("fingerprint", simhash(F.col("words"))), "item-sized-windows")
 
@@ -124,8 +144,11 @@ def benchmark_matches(
         "item_id", "n_words", "shingles", F.col("fingerprint").alias("item_fingerprint"), F.inline(_blocks(F.col("fingerprint")))
     )
     differing = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    near = left.join(right, ["n_words", "block", "value"]).withColumn("distance", F.bit_count(differing)).filter(F.col("distance") <= RADIUS)
-    checked = near.withColumn("similarity", _shared_weight(_shingles(F.col("words")), F.col("shingles"))).filter(
+    pair = ["doc_id", "item_id", "position", "n_words", "words", "shingles", F.bit_count(differing).alias("distance")]
+    near = left.join(right, ["n_words", "block", "value"]).select(*pair).filter(F.col("distance") <= RADIUS)
+    quoted = marked.select("number", "item_id", "shingles", F.col("fingerprint").alias("item_fingerprint"))
+    far = windows.withColumn("number", F.explode("numbers")).join(quoted, "number").select(*pair).filter(F.col("distance") > RADIUS)
+    checked = near.unionByName(far).withColumn("similarity", _shared_weight(_shingles(F.col("words")), F.col("shingles"))).filter(
         F.col("similarity") >= similarity
     )
     best = F.max_by(F.struct("position", "n_words", "distance", "similarity"), F.struct("similarity", -F.col("position")))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import url_filter
-from marketlake.llm.decontamination import benchmark_matches, drop_contaminated
+from marketlake.llm.decontamination import RADIUS, benchmark_matches, drop_contaminated
 from marketlake.llm.lm_scoring import score_documents, train_models
 from marketlake.llm.mixing import mix, sample_copies, source_targets
 from marketlake.llm.quality import fit_quality
@@ -95,6 +95,22 @@ def test_benchmark_items_are_found_in_any_case(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {4, 5, 6, 7}
 
 
+def test_items_with_another_end_are_found(spark):
+    rng = random.Random(12)
+    items = [sentence(rng, 24 + i % 9) for i in range(60)]
+    rows = []
+    for i, item in enumerate(items):
+        words = item.split()
+        # The longest end that leaves four fifths of the shingles, and one word more.
+        other = (len(words) - 4) // 5
+        for k, end in enumerate((other, other + 1)):
+            rows.append((2 * i + k, f"{sentence(rng, 30)} {' '.join(words[:-end])} {' '.join(f'other{rng.random()}' for _ in range(30))}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.position) for r in found} == {(2 * i, i, 30) for i in range(60)}
+    assert max(r.distance for r in found) > RADIUS
+
+
 def test_quality_is_learned_from_trusted_documents_alone(spark):
     rng = random.Random(6)
     rows = [(i, sentence(rng, 60) if i % 4 else " ".join(f"{w}%$#" for w in sentence(rng, 60).split())) for i in range(1200)]
