@@ -81,8 +81,8 @@ SIGNED = "doc_id long, n long, a long, b long, bands array<struct<need:int,signa
 def _signatures(shingle: int, percent: int):
     """(doc_id, hashes) -> set size, a 128-bit name of the set, and its class signatures.
 
-    A set has signatures in its own size band and in that of its smallest
-    possible partner.
+    A set has signatures in every size band from that of its smallest possible
+    partner to its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,7 @@ def _signatures(shingle: int, percent: int):
                 own = np.searchsorted(lows, size, "right") - 1
                 least = np.searchsorted(lows, -(-size * percent // 100), "right") - 1
                 mine = []
-                for band in {int(own), int(least)} - {-1}:
+                for band in range(max(int(least), 0), int(own) + 1):
                     _, classes, need = bands[band]
                     where = (spread[part] % np.uint64(classes)).astype(np.int64)
                     total = np.zeros(classes, np.uint64)

@@ -40,6 +40,13 @@ def test_jaccard_join_finds_every_link(spark, n, percent, region, pivots):
     assert len(found) == len(docs)
 
 
+def test_jaccard_join_links_sets_of_very_different_size(spark):
+    words = [f"w{i}" for i in range(19)]
+    docs = spark.createDataFrame([(1, " ".join(words[:13])), (2, " ".join(words))], "doc_id long, text string")
+    found = jaccard_components(docs, shingle=3, percent=50).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(1, 11, 1), (2, 17, 1)}
+
+
 def test_components_of_a_long_chain_and_of_nothing(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(edges).collect()}
