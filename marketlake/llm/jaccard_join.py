@@ -215,12 +215,12 @@ def _divided(large: DataFrame, percent: int, limit: int, pivots: int, last: bool
         .select("region", "pivot", F.col("doc_id").alias("pivot_id"), F.size("shingles").alias("pivot_n"), F.col("shingles").alias("of_pivot")),
         "pivots",
     )
-    shingles = large.select("region", "doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shingles = large.select("region", "row", "doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     met = shingles.join(chosen.select("region", "pivot", "pivot_id", "pivot_n", F.explode("of_pivot").alias("shingle")), ["region", "shingle"])
-    shared = met.groupBy("region", "doc_id", "n", "pivot", "pivot_id", "pivot_n").agg(F.count(F.lit(1)).alias("shared"))
+    shared = met.groupBy("region", "row", "doc_id", "n", "pivot", "pivot_id", "pivot_n").agg(F.count(F.lit(1)).alias("shared"))
     union = F.col("n") + F.col("pivot_n") - F.col("shared")
     near = stored(
-        shared.select("region", "doc_id", "pivot", "pivot_id", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= percent * union).alias("linked")),
+        shared.select("region", "row", "doc_id", "pivot", "pivot_id", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= percent * union).alias("linked")),
         "pivot-distances",
     )
     links = near.filter("linked AND doc_id != pivot_id").select(F.col("doc_id").alias("a"), F.col("pivot_id").alias("b"))
@@ -229,23 +229,23 @@ def _divided(large: DataFrame, percent: int, limit: int, pivots: int, last: bool
     finished = stored(reached.filter("n = docs").select("region").distinct(), "finished-regions")
     open_ = large.join(finished, "region", "left_anti")
 
-    known = near.groupBy("region", "doc_id").agg(F.map_from_entries(F.collect_list(F.struct("pivot", "distance"))).alias("known"))
+    known = near.groupBy("region", "row").agg(F.map_from_entries(F.collect_list(F.struct("pivot", "distance"))).alias("known"))
     reach = 2 * (1 - percent / 100) + 1e-9
     distance = F.transform(F.sequence(F.lit(1), F.least(F.lit(pivots), F.col("docs")).cast("int")), lambda p: F.coalesce(F.get(F.array(F.try_element_at(F.col("known"), p)), F.lit(0)), F.lit(1.0)))
-    placed = open_.join(known, ["region", "doc_id"], "left").join(sizes, "region").withColumn("distances", distance)
+    placed = open_.join(known, ["region", "row"], "left").join(sizes, "region").withColumn("distances", distance)
     cells = F.filter(F.transform("distances", lambda d, i: F.when(d <= F.array_min("distances") + reach, i)), F.isnotnull)
-    placed = stored(placed.select("region", "doc_id", "shingles", "weight", cells.alias("cells")), "placed")
+    placed = stored(placed.select("region", "row", "doc_id", "shingles", "weight", cells.alias("cells")), "placed")
     per_cell = placed.select("region", "weight", F.size("shingles").alias("n"), F.explode("cells").alias("cell")).groupBy("region", "weight", "cell").agg(F.sum("n").alias("n"))
     judged = per_cell.groupBy("region", "weight").agg(F.sum("n").alias("copied"), F.max("n").alias("largest"))
     divided = (F.col("copied") <= 3 * F.col("weight")) & (F.col("largest") <= 0.8 * F.col("weight")) & F.lit(not last)
     marked = placed.join(stored(judged.select("region", divided.alias("divided")), "divisions"), "region")
 
-    by_pivot = marked.filter("divided").select("region", "doc_id", "shingles", F.explode("cells").alias("cell"), F.lit(False).alias("whole"))
+    by_pivot = marked.filter("divided").select("region", "row", "doc_id", "shingles", F.explode("cells").alias("cell"), F.lit(False).alias("whole"))
     blocks = F.ceil(2 * F.col("weight") / limit).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-    by_block = marked.filter("NOT divided").select("region", "doc_id", "shingles", F.explode(pairs).alias("cell"), F.lit(True).alias("whole"))
-    parts = by_pivot.unionByName(by_block).select(F.xxhash64("region", "cell", "whole").alias("region"), "doc_id", "shingles", "whole")
+    by_block = marked.filter("NOT divided").select("region", "row", "doc_id", "shingles", F.explode(pairs).alias("cell"), F.lit(True).alias("whole"))
+    parts = by_pivot.unionByName(by_block).select(F.xxhash64("region", "cell", "whole").alias("region"), "row", "doc_id", "shingles", "whole")
     return links, stored(parts, "regions")
 
 
@@ -274,7 +274,9 @@ def jaccard_components(
     regions = stored(_related(signed.filter("n > 0").join(copies, "doc_id", "left_anti")), "relatives")
 
     sets = worded.join(regions, "doc_id").select("region", "doc_id", _word_hashes(F.col("text")).alias("hashes"))
-    parts = stored(sets.mapInArrow(_sets(shingle), "region long, doc_id long, shingles array<long>"), "region-sets").withColumn("whole", F.lit(False))
+    # Rows are numbered, as an id can occur more than once.
+    numbered = sets.mapInArrow(_sets(shingle), "region long, doc_id long, shingles array<long>").withColumn("row", F.monotonically_increasing_id())
+    parts = stored(numbered, "region-sets").withColumn("whole", F.lit(False))
     links = None
     for division in range(MAX_DIVISIONS + 1):
         weight = parts.groupBy("region").agg(F.sum(F.size("shingles")).alias("weight"), F.max("whole").alias("final"))

@@ -40,6 +40,13 @@ def test_jaccard_join_finds_every_link(spark, n, percent, region, pivots):
     assert len(found) == len(docs)
 
 
+def test_repeated_rows_change_no_link_in_divided_regions(spark):
+    docs = documents()
+    found = jaccard_components(spark.createDataFrame(docs * 2, SCHEMA), region_shingles=400, pivots=3).collect()
+    groups = linked_groups({i: shingles(t, 5) for i, t, _ in docs}, 80)
+    assert len(found) == 2 * len(docs) and {(r.doc_id, r.component_id) for r in found} == set(groups.items())
+
+
 def test_jaccard_join_links_sets_of_very_different_size(spark):
     words = [f"w{i}" for i in range(19)]
     docs = spark.createDataFrame([(1, " ".join(words[:13])), (2, " ".join(words))], "doc_id long, text string")
