@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.centroids import cluster_points, first_by_hash, grid_points
 from marketlake.llm.decontamination import benchmark_matches
 from marketlake.llm.jaccard_join import jaccard_components
+from marketlake.llm.license_scan import scan_licenses
 from marketlake.llm.line_dedup import drop_repeated_lines
 from marketlake.llm.lm_scoring import score_documents, train_models
 from marketlake.llm.mixing import sample_copies
 from marketlake.llm.quality import QualityModel, fit_quality
 from marketlake.llm.substring_dedup import drop_repeated_passages
+from marketlake.llm.text import stored
+from marketlake.llm.token_alignment import ByteLevel, Pieces, align_tokens, read_file, with_link_counts
 from marketlake.sources.tables import read_table
 
 
@@ -68,3 +74,38 @@ def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = read_table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target"))
     # Labels grow with the corpus, so they are joined in the same way at every size.
     return score_documents(docs, train_models(docs.join(good.hint("merge"), "doc_id", "left")))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, and where."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its cluster, and how tight that cluster and all of them are."""
+    points = stored(grid_points(read_table(spark, tables_dir, "embeddings")), "grid-points")
+    starts = first_by_hash(points)
+    if not len(starts):
+        return points.selectExpr("vec_id", *(f"CAST(NULL AS {t}) AS {c}" for c, t in CLUSTER_COLUMNS.items()))
+    found = cluster_points(points, starts)
+    # One row for each centroid.
+    names = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(found.centroids.tolist())], "cluster int, centroid string")
+    inertia = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    per_cluster = inertia.join(names, "cluster").select(
+        "cluster", "cluster_inertia", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"), F.sha2("centroid", 256).alias("centroid_sha256")
+    )
+    return found.members.join(F.broadcast(per_cluster), "cluster").select("vec_id", *CLUSTER_COLUMNS)
+
+
+CLUSTER_COLUMNS = {"cluster": "int", "distance": "long", "cluster_inertia": "long", "inertia": "long", "centroid_sha256": "string"}
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how usual each of its links is in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    a, b = ByteLevel(read_file(f"{folder}/byte_bpe_50k.json")), Pieces(read_file(f"{folder}/piece_bpe_32k.model"))
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), a, b)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links"
+    )
