@@ -13,7 +13,7 @@ entries of the first one's row name.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,13 +21,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from marketlake.llm.text import stored, text_of
+from marketlake.llm.token_rollup import SPLIT
 
 # So many bytes of text are encoded at once, unless one text is longer.
 BATCH = 1 << 20
@@ -97,27 +98,27 @@ def byte_letters() -> dict[str, int]:
 
 @dataclass(frozen=True)
 class ByteLevel:
-    """A byte-level tokenizer from the bytes of its JSON file.  Special tokens in a text are ordinary text."""
+    """A byte-level tokenizer from the bytes of its JSON file.  Special tokens in a text are ordinary text.
 
-    file: bytes
+    Its ids follow the order in which bytes were merged, so they serve as ranks.
+    """
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        loaded = Tokenizer.from_buffer(self.file)
-        loaded.encode_special_tokens = True
-        return loaded
+    file: bytes
 
     @cached_property
     def pieces(self) -> list[bytes]:
-        letters, ids = byte_letters(), self.tokenizer.get_vocab(with_added_tokens=False)
+        letters, ids = byte_letters(), json.loads(self.file)["model"]["vocab"]
         found = [b""] * (max(ids.values()) + 1)
         for piece, i in ids.items():
             found[i] = bytes(letters[c] for c in piece)
         return found
 
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks={p: i for i, p in enumerate(self.pieces) if p}, special_tokens={})
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(f" {t}") for t in texts]
 
 
 @dataclass(frozen=True)

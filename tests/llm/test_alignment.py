@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from marketlake.llm.token_alignment import ByteLevel, Matrix, Pieces, align_tokens, link_counts, products, read_file, with_link_counts
 from marketlake.llm.text import stored
@@ -81,6 +82,15 @@ def test_alignment_equals_a_plain_reading(spark, tokenizers):
         assert r.n_best == sum(n for p, n in own.items() if total[p] == most[p[1]])
 
 
+def test_byte_level_tokens_are_those_of_the_vocabulary_file(tokenizers):
+    reference = Tokenizer.from_buffer(tokenizers[0].file)
+    reference.encode_special_tokens = True
+    letters = [f"x{chr(c)}x {chr(c)}1{chr(c)}{chr(c)}." for c in (*range(0x3000), *range(0x1F000, 0x1FA00))]
+    for texts in ([t for t in TEXTS if t], letters):
+        expected = [e.ids for e in reference.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
+        assert tokenizers[0].encode(texts) == expected
+
+
 def test_no_documents(spark, tokenizers):
     none = stored(align_tokens(spark.createDataFrame([], "doc_id long, text string"), *tokenizers), "aligned")
     assert with_link_counts(none).collect() == []
