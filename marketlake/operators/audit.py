@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.keys import fetch_ts, folder_date
 from marketlake.functions.payload import is_corrupt
-from marketlake.functions.timecols import MICROS_PER_SECOND, ntz_micros, order_key, partition_date, utc_date
+from marketlake.functions.timecols import MICROS_PER_SECOND, ntz_micros, partition_date, utc_date
 from marketlake.operators.quality import DEFAULT_BUCKET_SECONDS, previous_value, time_bucket
 
 
@@ -95,8 +95,9 @@ def normalized_symbol(symbol):
 
 
 def symbol_renames(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Every change of an asset's normalised symbol, in (snapshot_ts, processed_at) order.
+    """Every change of an asset's normalised symbol from one fetch time to the next.
 
+    An asset has one symbol per fetch time: that of its latest load run.
     The previous symbol is found per asset with the two-level search of
     ``previous_value`` (within the hour, then across hours), so an asset with a
     very long history is split over many tasks.
@@ -105,13 +106,13 @@ def symbol_renames(prices: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
         "coin_id",
         "snapshot_ts",
         normalized_symbol(F.col("symbol")).alias("sym"),
-        order_key(F.col("snapshot_ts"), F.col("processed_at")).alias("_order"),
+        ntz_micros(F.col("snapshot_ts")).alias("_order"),
+        "processed_at",
         time_bucket(F.col("snapshot_ts"), bucket_seconds).alias("_bucket"),
     )
-    # One row per (asset, fetch, load run); rows tied on it are read as one symbol.
     # All steps within an hour use the layout that is set here.
-    tied = Window.partitionBy("coin_id", "_bucket", "_order").orderBy(F.col("sym").desc())
-    keys = rows.repartition("coin_id", "_bucket").withColumn("_rank", F.row_number().over(tied)).where("_rank = 1").drop("_rank")
+    latest = Window.partitionBy("coin_id", "_bucket", "_order").orderBy(F.col("processed_at").desc(), F.col("sym").desc())
+    keys = rows.repartition("coin_id", "_bucket").withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "processed_at")
     changes = previous_value(keys, "coin_id", "_order", "sym", "_bucket", unique=True).where(
         F.col("prev").isNotNull() & (F.col("prev") != F.col("sym"))
     )

@@ -192,15 +192,6 @@ def trends_history(prices: DataFrame, report_dates: DataFrame | None = None) ->
     return _trend_columns(reported.withColumn("avg_price_period", mean), F.col("date"))
 
 
-def gold_tables(prices: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
-    """The three gold tables of one report date."""
-    return {
-        "market_leaders": market_leaders(prices, as_of),
-        "liquidity_analysis": liquidity_analysis(prices, as_of),
-        "coin_trends": coin_trends(prices, as_of),
-    }
-
-
 def gold_history(prices: DataFrame, dates: DataFrame | None = None) -> dict[str, DataFrame]:
     """The three gold tables of many report dates (default: every partition date)."""
     if dates is None:

@@ -58,7 +58,8 @@ def quality_report(prices: DataFrame) -> DataFrame:
 def _differ(one: Column, other: Column) -> Column:
     """Values differ unless both are NULL, both NaN, or within the tolerance of the larger."""
     close = F.abs(one - other) <= TOLERANCE * F.greatest(F.abs(one), F.abs(other))
-    same = (one == other) | F.coalesce(close, F.lit(False))  # Spark's == holds for two NaN
+    finite = (F.abs(one) < float("inf")) & (F.abs(other) < float("inf"))  # NaN is above infinity here
+    same = (one == other) | (finite & F.coalesce(close, F.lit(False)))  # Spark's == holds for two NaN
     return F.when(one.isNull() | other.isNull(), one.isNull() != other.isNull()).otherwise(~same)
 
 

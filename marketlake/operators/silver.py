@@ -12,18 +12,20 @@ from marketlake.functions.timecols import date_parts, partition_date
 from marketlake.schemas import SILVER_COLUMNS
 
 
-def to_silver(bronze: DataFrame, processed_at: Column, partition: Column | None = None) -> DataFrame:
+def to_silver(bronze: DataFrame, processed_at: Column, partition: Column | None = None, keep: list[str] | tuple = ()) -> DataFrame:
     """Bronze rows to typed silver rows; no row is dropped.
 
     Renames id to coin_id, reads the three numbers as doubles (malformed text
     gives NULL, never an error), stamps ``processed_at`` and adds year/month/day:
     from ``snapshot_date`` by default, or from ``partition`` (a date column),
-    e.g. the load day of a daily run or the folder date of a backfill.
+    e.g. the load day of a daily run or the folder date of a backfill.  Columns
+    in ``keep`` come first, unchanged.
     """
     snapshot_date = F.to_date(F.col("snapshot_ts"))
     part = partition if partition is not None else snapshot_date
     year, month, day = date_parts(part)
     return bronze.select(
+        *keep,
         F.col("id").alias("coin_id"),
         F.col("symbol"),
         F.col("name"),

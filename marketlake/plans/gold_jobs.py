@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.keys import folder_date, in_folders
 from marketlake.operators.audit import late_files
-from marketlake.operators.gold import gold_history, gold_tables, partition_dates
+from marketlake.operators.gold import gold_history, liquidity_analysis, market_leaders, partition_dates
 from marketlake.operators.silver import with_partition_date
 from marketlake.plans.silver_jobs import load_batch, partitions_of, require_valid_rows, silver_load
+from marketlake.plans.trend_state import silver_trends
 from marketlake.schemas import GOLD_TABLES, SILVER_COLUMNS, SILVER_PARTITIONS
 from marketlake.sources.catalog import add_report_dates, create_database, recover_partitions, register_gold_table
 from marketlake.sources.gold import write_gold
@@ -103,17 +104,26 @@ def silver_counts(prices: DataFrame, dates: DataFrame) -> DataFrame:
 def gold_load(spark: SparkSession, prices: DataFrame, gold_root: str, as_of: dt.date, database: str) -> DataFrame:
     """The daily gold job: leaders, liquidity and trends of ``as_of``, written and registered.
 
+    ``prices`` is the silver table as it is read, whole.  Trends come from a
+    running state under ``gold_root``, so after the first run only the load days
+    that have changed since are read.
     Returns one row per table with the rows of its ``as_of`` partition.
     """
-    names = publish(spark, gold_tables(prices, as_of), gold_root, database, [as_of])
+    names = publish(spark, daily_gold(prices, gold_root, as_of), gold_root, database, [as_of])
     day = spark.createDataFrame([(as_of,)], "report_date DATE")
     counts = partition_counts(spark, names, day)
-    return _every_table(spark, counts, list(names), as_of)
+    return _every_table(spark, counts, list(names), [as_of])
 
 
-def _every_table(spark: SparkSession, counts: DataFrame, tables: list[str], as_of: dt.date) -> DataFrame:
-    """Counts for every listed table on one date, 0 where a table has no rows."""
-    wanted = spark.createDataFrame([(t, as_of) for t in tables], "table_name STRING, report_date DATE")
+def daily_gold(prices: DataFrame, gold_root: str, as_of: dt.date) -> dict[str, DataFrame]:
+    """The gold tables of one date from its own silver partition and the running trend state next to the gold tables."""
+    trends = silver_trends(prices, f"{gold_root}/_trend_state", [as_of])
+    return {"market_leaders": market_leaders(prices, as_of), "liquidity_analysis": liquidity_analysis(prices, as_of), "coin_trends": trends}
+
+
+def _every_table(spark: SparkSession, counts: DataFrame, tables: list[str], days: list[dt.date]) -> DataFrame:
+    """Counts for every listed table and date, 0 where a table has no rows."""
+    wanted = spark.createDataFrame([(t, d) for t in tables for d in days], "table_name STRING, report_date DATE")
     return wanted.join(counts, ["table_name", "report_date"], "left").select(
         "table_name", "report_date", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")
     )
@@ -138,10 +148,10 @@ def daily_run(
     """
     silver_load(spark, landed, silver_path, as_of, run_at)
     prices = read_silver(spark, silver_path)
-    names = publish(spark, gold_tables(prices, as_of), gold_root, database, [as_of])
+    names = publish(spark, daily_gold(prices, gold_root, as_of), gold_root, database, [as_of])
     day = spark.createDataFrame([(as_of,)], "report_date DATE")
     counts = partition_counts(spark, names, day).unionByName(silver_counts(prices, day))
-    return _every_table(spark, counts, ["prices", *names], as_of)
+    return _every_table(spark, counts, ["prices", *names], [as_of])
 
 
 def _dates_in(prices: DataFrame, start: dt.date | None, end: dt.date | None) -> list[dt.date]:
@@ -280,6 +290,8 @@ def late_day_rerun(
     batch = load_batch(landed.where(in_folders(F.col("object_key"), date_list)), run_at, partition="folder")
     replace_partitions(batch, silver_path, SILVER_PARTITIONS, partitions_of(dates, "report_date"))
     prices = read_silver(spark, silver_path)
-    names = publish(spark, gold_history(prices, dates), gold_root, database, date_list)
-    return partition_counts(spark, names, dates).unionByName(silver_counts(prices, dates))
+    tables = gold_history(prices, dates) | {"coin_trends": silver_trends(prices, f"{gold_root}/_trend_state", date_list)}
+    names = publish(spark, tables, gold_root, database, date_list)
+    counts = partition_counts(spark, names, dates).unionByName(silver_counts(prices, dates))
+    return _every_table(spark, counts, ["prices", *names], date_list)
 

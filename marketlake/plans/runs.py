@@ -20,7 +20,8 @@ from marketlake.functions.timecols import instant_literal, parse_report_date
 from marketlake.operators import audit, bronze, encode, gold, market, monitoring, quality, reports, silver, stats, universe
 from marketlake.operators.gold import partition_dates
 from marketlake.plans import archive_jobs, gold_jobs, silver_jobs
-from marketlake.schemas import BRONZE_FIELDS
+from marketlake.plans.trend_state import TrendState
+from marketlake.schemas import BRONZE_FIELDS, SILVER_DDL
 from marketlake.session import new_name, new_run_dir
 from marketlake.sources import landing
 from marketlake.sources.silver import read_silver, write_silver
@@ -443,3 +444,32 @@ def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.price_forecast(read_prices(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- running state
+
+
+def running_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed days one after the other on top of the history, each publishing its trend rows.
+
+    Every day first gets the files that had landed by its end.  Days with later
+    files are loaded again afterwards, which corrects the report dates from then on.
+    """
+    state = TrendState(spark, new_run_dir(spark, "running-trends"))
+    state.replace(read_prices(spark, tables_dir).withColumn("load", F.lit("history")), {"history": None})
+    landed = read_fetch_files(spark, tables_dir)
+    path = new_run_dir(spark, "landed-rows")
+    # Decoded once; the loads below read it.
+    late = audit.late_files(landed).select("object_key", F.lit(True).alias("late"))
+    rows = silver_jobs.load_batch(landed, RUN_AT, partition="folder", keep=["object_key"]).join(late.distinct(), "object_key", "left")
+    load = F.concat_ws("-", "year", "month", "day")
+    rows.drop("object_key").withColumns({"load": load, "late": F.coalesce("late", F.lit(False))}).write.partitionBy("load", "late").parquet(path)
+    batch = spark.read.schema(f"{SILVER_DDL}, year STRING, month STRING, day STRING, load STRING, late BOOLEAN").parquet(path)
+    days = [r[0] for r in landed.select(folder_date(F.col("object_key"))).distinct().collect()]
+    for day in sorted(days):
+        state.replace(batch.where(~F.col("late")), {f"{day}": None})
+        state.totals([day])
+    again = [r.load for r in batch.where("late").select("load").distinct().collect()]
+    if again:
+        state.replace(batch, dict.fromkeys(again))
+    return state.trends(days)

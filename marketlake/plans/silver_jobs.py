@@ -31,16 +31,16 @@ def landed_on(landed: DataFrame, day: dt.date) -> DataFrame:
     return landed.where(in_folders(F.col("object_key"), [day]))
 
 
-def load_batch(landed: DataFrame, run_at: dt.datetime, partition: str = "snapshot") -> DataFrame:
+def load_batch(landed: DataFrame, run_at: dt.datetime, partition: str = "snapshot", keep: list[str] | tuple = ()) -> DataFrame:
     """Silver rows of landed files, stamped with ``run_at``.
 
     ``partition`` picks year/month/day: ``"snapshot"`` (the fetch date of each
     row) or ``"folder"`` (the folder the file sits in, as a load of that day
-    writes it).
+    writes it).  ``keep`` names columns of ``landed`` to keep.
     """
-    bronze = bronze_rows(landed, keep=["object_key"], exact_numbers=False)
+    bronze = bronze_rows(landed, keep=["object_key", *(c for c in keep if c != "object_key")], exact_numbers=False)
     part = folder_date(F.col("object_key")) if partition == "folder" else None
-    return to_silver(bronze, instant_literal(run_at), part)
+    return to_silver(bronze, instant_literal(run_at), part, keep)
 
 
 def partitions_of(days: DataFrame, column: str) -> DataFrame:
