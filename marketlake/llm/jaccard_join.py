@@ -75,11 +75,11 @@ def size_bands(percent: int, largest: int) -> list[tuple[int, int, int]]:
     return bands
 
 
-SIGNED = "doc_id long, n long, a long, b long, bands array<struct<need:int,signatures:array<long>>>"
+SIGNED = "doc_id long, version long, n long, a long, b long, bands array<struct<need:int,signatures:array<long>>>"
 
 
 def _signatures(shingle: int, percent: int):
-    """(doc_id, hashes) -> set size, a 128-bit name of the set, and its class signatures.
+    """(doc_id, version, hashes) -> set size, a 128-bit name of the set, and its class signatures.
 
     A set has signatures in every size band from that of its smallest possible
     partner to its own.
@@ -114,6 +114,7 @@ def _signatures(shingle: int, percent: int):
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column("doc_id"),
+                    "version": batch.column("version"),
                     "n": n.astype(np.int64),
                     "a": a,
                     "b": b,
@@ -263,18 +264,23 @@ def jaccard_components(
     ``component_id`` is the smallest id that a document reaches over links,
     its own included.  Words are compared with A-Z lower-cased.  A text of fewer
     words than a shingle is one shingle; a text without words, or NULL, has
-    none and is linked with nothing.
+    none and is linked with nothing.  Each row is judged by its own text, also
+    where several have the same id; one without an id has links only to equal texts.
     """
-    worded = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
-    hashed = worded.select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    worded = texts.withColumn("version", F.xxhash64("text"))
+    hashed = worded.select("doc_id", "version", _word_hashes(F.col("text")).alias("hashes"))
     signed = stored(hashed.mapInArrow(_signatures(shingle, percent), SIGNED), "signatures")
-    # Equal sets are one from here on, under the smallest of their ids.
-    classes = stored(signed.filter("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
-    copies = signed.join(classes.filter("copies > 1"), ["a", "b"]).filter("doc_id != first").select("doc_id")
-    regions = stored(_related(signed.filter("n > 0").join(copies, "doc_id", "left_anti")), "relatives")
-
-    sets = worded.join(regions, "doc_id").select("region", "doc_id", _word_hashes(F.col("text")).alias("hashes"))
-    # Rows are numbered, as an id can occur more than once.
+    # Equal sets are one from here on.  They have numbers of their own, as rows with the same id can have different texts.
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "version"))
+    classes = signed.filter("n > 0").groupBy("a", "b").agg(least.alias("row")).select("a", "b", F.col("row.doc_id").alias("first"), F.col("row.version").alias("of"))
+    classes = stored(classes.withColumn("number", F.monotonically_increasing_id()), "equal-sets")
+    one = signed.join(classes, ["a", "b"]).filter(F.col("doc_id").eqNullSafe(F.col("first")) & (F.col("version") == F.col("of"))).dropDuplicates(["a", "b"])
+    regions = stored(_related(one.select(F.col("number").alias("doc_id"), "bands")), "relatives")
+    placed = stored(regions.join(classes, regions["doc_id"] == classes["number"]).select("number", "region", F.col("first").alias("doc_id"), F.col("of").alias("version")), "placed-sets")
+
+    sets = worded.join(placed, ["doc_id", "version"]).select("region", F.col("number").alias("doc_id"), _word_hashes(F.col("text")).alias("hashes"))
+    # Rows are numbered, as equal ones can occur more than once.
     numbered = sets.mapInArrow(_sets(shingle), "region long, doc_id long, shingles array<long>").withColumn("row", F.monotonically_increasing_id())
     parts = stored(numbered, "region-sets").withColumn("whole", F.lit(False))
     links = None
@@ -290,8 +296,12 @@ def jaccard_components(
         links = links.unionByName(to_pivots)
     # Without a division, every region held all that its documents are linked with.
     whole = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    components = whole if division == 0 else stored(connected_components(links), "components")
-    named = classes.join(components, classes["first"] == components["id"], "left").select("a", "b", F.coalesce("component", "first").alias("component"))
+    whole = whole.unionByName(whole.select(F.col("component").alias("id"), "component")).distinct()
+    components = stored(whole if division == 0 else connected_components(links), "components")
+    linked = classes.join(components, classes["number"] == components["id"]).select("a", "b", "first", "component")
+    smallest = stored(linked.groupBy("component").agg(F.min("first").alias("component_id")), "component-names")
+    others = classes.join(components, classes["number"] == components["id"], "left_anti").select("a", "b", F.col("first").alias("component_id"))
+    named = linked.join(smallest, "component").select("a", "b", "component_id").unionByName(others)
     return signed.join(stored(named, "named-sets"), ["a", "b"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -36,7 +36,7 @@ def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _super_kmers(window: int, gram: int):
-    """(doc_id, hashes) -> (minimiser, doc_id, start, n): n windows from word ``start`` on share the minimiser."""
+    """(doc_id, version, hashes) -> (minimiser, doc_id, version, start, n): n windows from word ``start`` on share the minimiser."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
@@ -56,6 +56,7 @@ def _super_kmers(window: int, gram: int):
                 {
                     "minimiser": key[first].view(np.int64),
                     "doc_id": ids[owner[first]],
+                    "version": batch.column("version").to_numpy()[owner[first]],
                     "start": (at[first] - edges[owner[first]]).astype(np.int32),
                     "n": n.astype(np.int32),
                 }
@@ -64,7 +65,7 @@ def _super_kmers(window: int, gram: int):
     return run
 
 
-FOUND = "doc_id long, start int, n int, a long, b long"
+FOUND = "doc_id long, version long, start int, n int, a long, b long"
 
 
 def _sorted_windows(window: int):
@@ -83,7 +84,7 @@ def _sorted_windows(window: int):
         a, b = (run_hashes(values, window, base) for base in BASES)
         at = np.flatnonzero(row[: len(a)] == row[window - 1 :])
         a, b, owner = a[at], b[at], row[at]
-        doc = bucket.column("doc_id").to_numpy()[owner]
+        doc, version = (bucket.column(c).to_numpy()[owner] for c in ("doc_id", "version"))
         start = at - edges[owner] + bucket.column("start").to_numpy()[owner]
         order = np.lexsort((doc, b, a))
         sa, sb = a[order], b[order]
@@ -99,6 +100,7 @@ def _sorted_windows(window: int):
         return pa.RecordBatch.from_pydict(
             {
                 "doc_id": np.concatenate([doc[ends], doc[rest]]),
+                "version": np.concatenate([version[ends], version[rest]]),
                 "start": np.concatenate([start[ends], start[rest]]).astype(np.int32),
                 "n": np.concatenate([n, np.ones(len(rest))]).astype(np.int32),
                 "a": pa.concat_arrays([none, pa.array(a[rest].view(np.int64))]),
@@ -115,15 +117,23 @@ def _sorted_windows(window: int):
     return run
 
 
+def _versions(docs: DataFrame, key: str, text: str) -> DataFrame:
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    return texts.withColumn("version", F.xxhash64("text"))
+
+
 def repeated_passages(
     docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, bucket: int = BUCKET_STRINGS
 ) -> DataFrame:
-    """Windows that start in a document with a smaller id, too: (doc_id, spans of start and n windows)."""
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    """Windows that start in a document with a smaller id, too: (doc_id, version, spans of start and n windows).
+
+    ``version`` is a hash of the text, which tells rows with the same id apart.
+    """
+    texts = _versions(docs, key, text)
     gram = min(GRAM, window)
     kmers = stored(
-        texts.filter("doc_id IS NOT NULL").select("doc_id", _hashes(words(F.col("text"))).alias("hashes")).mapInArrow(
-            _super_kmers(window, gram), "minimiser long, doc_id long, start int, n int"
+        texts.filter("doc_id IS NOT NULL").select("doc_id", "version", _hashes(words(F.col("text"))).alias("hashes")).mapInArrow(
+            _super_kmers(window, gram), "minimiser long, doc_id long, version long, start int, n int"
         ),
         "super-k-mers",
     )
@@ -136,7 +146,8 @@ def repeated_passages(
         "shared-minimisers",
     )
     travelling = (
-        kmers.join(shared, "minimiser").groupBy("doc_id").agg(F.collect_list(F.struct("minimiser", "buckets", "start", "n")).alias("kmers"))
+        # A set, as rows can be repeated.
+        kmers.join(shared, "minimiser").groupBy("doc_id", "version").agg(F.collect_set(F.struct("minimiser", "buckets", "start", "n")).alias("kmers"))
     )
 
     def packed(all_words: Column) -> Column:
@@ -146,20 +157,20 @@ def repeated_passages(
 
         return F.transform("kmers", string)
 
-    strings = texts.join(travelling, "doc_id").select("doc_id", F.inline(bind(words(F.col("text")), packed)))
+    strings = texts.join(travelling, ["doc_id", "version"]).select("doc_id", "version", F.inline(bind(words(F.col("text")), packed)))
     met = (
         strings.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("buckets")))
         .repartition("minimiser", "salt")
         .sortWithinPartitions("minimiser", "salt")
         .select(
-            "minimiser", "salt", "doc_id", "start", (F.col("buckets") > 1).alias("dealt"), _hashes(F.split("packed", " ")).alias("hashes")
+            "minimiser", "salt", "doc_id", "version", "start", (F.col("buckets") > 1).alias("dealt"), _hashes(F.split("packed", " ")).alias("hashes")
         )
         .mapInArrow(_sorted_windows(window), FOUND)
     )
     met = stored(met, "repeated-windows")
     across = met.filter("a IS NOT NULL").withColumn("least", F.min("doc_id").over(Window.partitionBy("a", "b"))).filter("doc_id > least")
-    found = met.filter("a IS NULL").select("doc_id", "start", "n").unionByName(across.select("doc_id", "start", "n"))
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    found = met.filter("a IS NULL").select("doc_id", "version", "start", "n").unionByName(across.select("doc_id", "version", "start", "n"))
+    return found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 
 
 def drop_repeated_passages(
@@ -169,10 +180,12 @@ def drop_repeated_passages(
 
     Windows are judged on the texts as they come in, and ``kept`` joins the
     other words by single spaces.  A text shorter than a window keeps all its
-    words, and so does a document without an id; a NULL text has none.  Passages repeated only within one document stay.
+    words, and so does a document without an id; a NULL text has none.
+    Passages repeated only within one document stay, and so do those that only
+    rows with the same id share.
     """
     spans = repeated_passages(docs, key, text, window, bucket)
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    texts = _versions(docs, key, text)
 
     def kept(all_words: Column) -> Column:
         covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["n"] + (window - 2))))
@@ -180,7 +193,7 @@ def drop_repeated_passages(
         return F.transform(left, lambda i: F.get(all_words, i))
 
     # Texts are shorter to send than their words, so they are split after the join.
-    cut = texts.join(spans, "doc_id", "left").withColumn("words", words(F.col("text"))).select(
+    cut = texts.join(spans, ["doc_id", "version"], "left").withColumn("words", words(F.col("text"))).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.when(F.col("spans").isNull(), F.col("words")).otherwise(bind(F.col("words"), kept)).alias("left"),
