@@ -18,7 +18,7 @@ from marketlake.functions.payload import (
 from marketlake.schemas import BRONZE_FIELDS, BRONZE_NUMBER_FIELDS
 
 
-def bronze_rows(landed: DataFrame, keep: list[str] | tuple = (), exact_numbers: bool = True) -> DataFrame:
+def bronze_rows(landed: DataFrame, keep: list[str] | tuple = (), exact_numbers: bool = True, position: bool = False) -> DataFrame:
     """Decode landed files (``object_key``, ``body``) into bronze rows.
 
     One row per element of a valid array; the six asset fields as their JSON
@@ -29,9 +29,10 @@ def bronze_rows(landed: DataFrame, keep: list[str] | tuple = (), exact_numbers:
 
     ``exact_numbers=False`` skips the second parse that keeps the digits of
     numbers as written; their values are the same, so loads that only type the
-    text into doubles use it.
+    text into doubles use it.  ``position`` adds each element's place in its
+    array, ``pos``.
     """
-    keep = list(keep)
+    keep, places = list(keep), ["pos"] if position else []
     el = F.col("element")
     if exact_numbers:
         elements = explode_elements(landed, keep=[*keep, "object_key"], token_fields=BRONZE_NUMBER_FIELDS)
@@ -44,6 +45,7 @@ def bronze_rows(landed: DataFrame, keep: list[str] | tuple = (), exact_numbers:
         texts = [field_text(el, f).alias(f) for f in BRONZE_FIELDS]
     return elements.select(
         *keep,
+        *places,
         *texts,
         fetch_ts(F.col("object_key")).alias("snapshot_ts"),
         F.col("corrupt_body").alias("_corrupt_record"),

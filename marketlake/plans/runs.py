@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.keys import folder_date
 from marketlake.functions.timecols import instant_literal, parse_report_date
-from marketlake.operators import audit, bronze, encode, gold, market, monitoring, quality, reports, silver, stats, universe
+from marketlake.operators import activity, audit, bronze, encode, gold, levels, lineage, market, monitoring, outages, quality, reports, silver, stats, universe, versions
 from marketlake.operators.gold import partition_dates
 from marketlake.plans import archive_jobs, gold_jobs, silver_jobs
 from marketlake.plans.trend_state import TrendState
@@ -473,3 +473,37 @@ def running_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     if again:
         state.replace(batch, dict.fromkeys(again))
     return state.trends(days)
+
+
+# ---------------------------------------------------------------- tracing and history
+
+
+def gold_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed file and position behind every gold row of every landed date."""
+    landed = read_fetch_files(spark, tables_dir)
+    decoded = bronze.bronze_rows(landed, keep=["file_id", "object_key"], exact_numbers=False, position=True)
+    rows = silver.to_silver(decoded, instant_literal(RUN_AT), keep=lineage.SOURCE)
+    path = new_run_dir(spark, "traced-rows")
+    # Decoded once; each gold table reads it.
+    rows.write.parquet(path)
+    return lineage.gold_lineage(spark.read.schema(rows.schema).parquet(path))
+
+
+def price_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.price_versions(read_prices(spark, tables_dir))
+
+
+def fetch_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outages.fetch_outages(read_table(spark, tables_dir, "longlist_history"))
+
+
+def price_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levels.price_levels(read_prices(spark, tables_dir))
+
+
+def rolling_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of every snapshot date, then answer each trailing window from these alone."""
+    path = new_run_dir(spark, "daily-summaries")
+    summaries = activity.daily_summaries(read_prices(spark, tables_dir))
+    summaries.write.parquet(path)
+    return activity.rolling_activity(spark.read.schema(summaries.schema).parquet(path))

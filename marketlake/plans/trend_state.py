@@ -23,11 +23,12 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import pct_change
 from marketlake.functions.timecols import ntz_micros
+from marketlake.operators.history import merged_by_date
 from marketlake.schemas import TRENDS_COLUMNS
 
 LOG = "step long, kind string, folder string, load string, version string, first_date date, last_date date"
@@ -40,8 +41,7 @@ SHARES = f"{TOTALS}, load string, date date"
 WHOLE = "table"
 
 
-def _merged() -> list[Column]:
-    return [F.min("first").alias("first"), F.min("last").alias("last"), F.sum("total").alias("total"), F.sum("n").alias("n"), F.max("nan").alias("nan")]
+MERGES = {"first": F.min, "last": F.min, "total": F.sum, "n": F.sum, "nan": F.max}
 
 
 def daily_shares(rows: DataFrame) -> DataFrame:
@@ -57,26 +57,7 @@ def daily_shares(rows: DataFrame) -> DataFrame:
         F.when(price.isNotNull(), 1).otherwise(0).cast("long").alias("n"),
         F.coalesce(F.isnan(price), F.lit(False)).alias("nan"),
     )
-    return picks.groupBy(*GROUP, "load", "date").agg(*_merged())
-
-
-def totals_by_date(states: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Merges states (one or more per group and ``date``) up to each report date; groups appear from their first date on."""
-    daily = states.groupBy(*GROUP, "date").agg(*_merged())
-    days = Window.partitionBy(*GROUP).orderBy("date")
-    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = daily.select(
-        *GROUP,
-        "date",
-        F.lead("date").over(days).alias("next"),
-        *(F.min(c).over(so_far).alias(c) for c in ("first", "last")),
-        *(F.sum(c).over(so_far).alias(c) for c in ("total", "n")),
-        F.max("nan").over(so_far).alias("nan"),
-    )
-    # A state holds for the report dates from its own date to the day before the group's next one.
-    asked = F.array(*(F.lit(d) for d in dates))
-    held = F.filter(asked, lambda d: (d >= F.col("date")) & (F.col("next").isNull() | (d < F.col("next"))))
-    return running.select(*GROUP, "first", "last", "total", "n", "nan", F.explode(held).alias("report_date"))
+    return picks.groupBy(*GROUP, "load", "date").agg(*(merge(c).alias(c) for c, merge in MERGES.items()))
 
 
 def trend_rows(totals: DataFrame) -> DataFrame:
@@ -175,7 +156,7 @@ class TrendState:
                 kept = self._read("totals", f"{TOTALS}, report_date date", {now.totals[before]: [before]}, "report_date")
                 states = states.where(F.col("date") > F.lit(before)).unionByName(kept.withColumnRenamed("report_date", "date"))
             folder = uuid.uuid4().hex
-            totals_by_date(states, missing).write.partitionBy("report_date").parquet(f"{self.root}/totals/{folder}")
+            merged_by_date(states, GROUP, MERGES, missing).write.partitionBy("report_date").parquet(f"{self.root}/totals/{folder}")
             self._enter([(now.step + 1, "totals", folder, None, None, day, day) for day in missing])
             now = _Current(now.step, now.loads, now.totals | {day: folder for day in missing})
         wanted = defaultdict(list)
