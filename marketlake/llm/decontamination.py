@@ -27,9 +27,14 @@ RADIUS = 11
 MAX_SENT_SHINGLES = 1_000_000
 
 
+# Scripts that put no spaces between words: each of their characters is a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+BETWEEN = rf"[^\p{{L}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"
+
+
 def _word_hashes(text: Column) -> Column:
     """Hashes of the words, which are runs of letters and digits in any case."""
-    return F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
+    return F.transform(F.array_remove(F.split(F.lower(text), BETWEEN), ""), lambda w: F.xxhash64(w))
 
 
 def _shingles(hashes: Column) -> Column:

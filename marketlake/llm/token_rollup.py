@@ -90,11 +90,15 @@ class TokenRollup:
 
         ``changes`` has doc_id, text, source, lang and ``deleted``.  A document
         that is known is revised, or removed if ``deleted``; deleting an unknown
-        one changes nothing.  Batches apply in the order of their numbers.  A
-        document changes once a batch.
+        one changes nothing.  Batches apply in the order of their numbers; one
+        that comes after a later batch is refused, as that one did not know of
+        its documents.  A document changes once a batch.
         """
-        if batch in self._attempts():
+        entered = self._attempts()
+        if batch in entered:
             return False
+        if entered and max(entered) > batch:
+            raise ValueError(f"batch {batch} comes too late: batch {max(entered)} has been applied")
         attempt = uuid.uuid4().hex
         known = self._read("changes", CHANGE, self._attempts(before=batch))
         old = (

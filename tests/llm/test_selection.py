@@ -95,6 +95,13 @@ def test_benchmark_items_are_found_in_any_case(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {4, 5, 6, 7}
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    item = "東京で一番高い建物は何ですか"
+    docs = spark.createDataFrame([(1, f"前置き。{item}、と聞かれた。"), (2, "東京の建物は高いですか"), (3, item)], "doc_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.position) for r in found} == {(1, 3), (3, 0)}
+
+
 def test_items_with_another_end_are_found(spark):
     rng = random.Random(12)
     items = [sentence(rng, 24 + i % 9) for i in range(60)]

@@ -34,3 +34,11 @@ def test_totals_follow_changes_and_repeats_change_nothing(spark, tokenizer):
     assert not rollup.commit(2, second, tokenizer)
     assert not rollup.commit(1, second, tokenizer)
     assert found() == after
+
+
+def test_a_late_batch_is_refused(spark, tokenizer):
+    rollup = TokenRollup(spark, new_run_dir(spark, "test-totals"))
+    none = spark.createDataFrame([], CHANGES)
+    assert rollup.commit(5, none, tokenizer) and rollup.totals().collect() == []
+    with pytest.raises(ValueError, match="too late"):
+        rollup.commit(4, none, tokenizer)
