@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.keys import folder_date
 from marketlake.functions.timecols import instant_literal, parse_report_date
-from marketlake.operators import activity, audit, bronze, encode, gold, levels, lineage, market, monitoring, outages, quality, reports, silver, stats, universe, versions
+from marketlake.operators import activity, audit, bronze, comovement, encode, gold, levels, lineage, market, monitoring, outages, quality, relisting, reports, silver, stats, universe, versions
 from marketlake.operators.gold import partition_dates
 from marketlake.plans import archive_jobs, gold_jobs, silver_jobs
 from marketlake.plans.trend_state import TrendState
@@ -507,3 +507,14 @@ def rolling_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     summaries = activity.daily_summaries(read_prices(spark, tables_dir))
     summaries.write.parquet(path)
     return activity.rolling_activity(spark.read.schema(summaries.schema).parquet(path))
+
+
+# ---------------------------------------------------------------- the long list
+
+
+def relisted_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relisting.relisted_assets(read_table(spark, tables_dir, "longlist_history"))
+
+
+def co_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.co_movers(read_table(spark, tables_dir, "longlist_history"))
