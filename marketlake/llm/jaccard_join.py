@@ -2,9 +2,9 @@
 
 The Jaccard distance obeys the triangle inequality, which lets pivots divide a
 set of documents: each goes to the region of its nearest pivot, and those near
-a boundary, by twice the allowed distance, are copied across it.  Two linked
-documents then always meet in a region.  Regions are divided again until they
-fit one task, where the join is finished.
+a boundary, by twice the allowed distance, are copied across it, to the earlier
+region.  Two linked documents then always meet in a region.  Regions are divided again until they
+fit one task, which goes on in the same way until few documents are left to compare.
 
 Unrelated texts share nothing, so all of them are equally far from every pivot
 and pivots alone would divide nothing.  Documents are therefore first brought
@@ -33,6 +33,8 @@ PERCENT = 80
 REGION_SHINGLES = 1_000_000
 PIVOTS = 8
 MAX_DIVISIONS = 6
+# Within a task, pivots divide regions of more documents than this.
+CELL = 16
 
 
 def _word_hashes(text: Column) -> Column:
@@ -139,8 +141,8 @@ def _linked(shared: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> n
     return 100 * shared >= percent * (size + sizes - shared)
 
 
-def region_roots(sets: np.ndarray, edges: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the first one that it is linked with, directly or through others."""
+def compared(sets: np.ndarray, edges: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one that it is linked with, directly or through others, from the shingles that they share."""
     n = np.diff(edges)
     root, left = np.full(len(n), -1), len(n)
     rows = np.repeat(np.arange(len(n)), n)
@@ -168,6 +170,61 @@ def region_roots(sets: np.ndarray, edges: np.ndarray, percent: int) -> np.ndarra
     return root
 
 
+def _shared(sets: np.ndarray, edges: np.ndarray, pivot: np.ndarray) -> np.ndarray:
+    """How many shingles each set has in common with ``pivot``; none of them is empty."""
+    at = np.minimum(np.searchsorted(pivot, sets), len(pivot) - 1)
+    return np.add.reduceat((pivot[at] == sets).astype(np.int64), edges[:-1])
+
+
+def region_roots(sets: np.ndarray, edges: np.ndarray, percent: int, pivots: int = PIVOTS, cell: int = CELL) -> np.ndarray:
+    """For each set of a region the first one that it is linked with, directly or through others.
+
+    Pivots divide a region of more than ``cell`` sets in the same way as they
+    divide those that are too large for one task: by nearest pivot, with copies
+    across the boundaries.  Cells are divided again until they are small, or so
+    much alike that pivots do not tell them apart.
+    """
+    n, root = np.diff(edges), np.arange(len(edges) - 1)
+    reach = 2 * (1 - percent / 100) + 1e-9
+
+    def first(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    def link(a: np.ndarray, b: np.ndarray) -> None:
+        for x, y in zip(a.tolist(), b.tolist()):
+            x, y = first(x), first(y)
+            root[max(x, y)] = min(x, y)
+
+    waiting = [root.copy()]
+    while waiting:
+        rows = waiting.pop()
+        values = np.concatenate([sets[edges[i] : edges[i + 1]] for i in rows.tolist()]) if len(rows) < len(n) else sets
+        cuts = np.append(0, np.cumsum(n[rows]))
+        if len(rows) > cell:
+            distances = []
+            for i in rows[np.linspace(0, len(rows) - 1, pivots).astype(int)].tolist():
+                shared = _shared(values, cuts, sets[edges[i] : edges[i + 1]])
+                linked = _linked(shared, n[i], n[rows], percent)
+                link(rows[linked], np.full(int(linked.sum()), i))
+                if linked.all():
+                    break
+                distances.append(1 - shared / (n[i] + n[rows] - shared))
+            else:
+                # The pivot before all others shares nothing with any set.
+                near = np.array([np.ones(len(rows)), *distances])
+                home, number = near.argmin(axis=0), np.arange(pivots + 1)[:, None]
+                cells = np.unique((number == home) | ((number < home) & (near <= near.min(axis=0) + reach)), axis=0)
+                if cells.sum(axis=1).max() <= 0.8 * len(rows) and cells.sum() <= 3 * len(rows):
+                    waiting += [rows[c] for c in cells if c.sum() > 1]
+                    continue
+            if linked.all():
+                continue
+        link(rows, rows[compared(values, cuts, percent)])
+    return np.array([first(i) for i in range(len(n))], np.int64)
+
+
 def _joined(percent: int):
     """(region, doc_id, shingles), sorted by both -> (a, b): each linked document with the smallest that it reaches in its region."""
 
@@ -234,8 +291,13 @@ def _divided(large: DataFrame, percent: int, limit: int, pivots: int, last: bool
     reach = 2 * (1 - percent / 100) + 1e-9
     distance = F.transform(F.sequence(F.lit(1), F.least(F.lit(pivots), F.col("docs")).cast("int")), lambda p: F.coalesce(F.get(F.array(F.try_element_at(F.col("known"), p)), F.lit(0)), F.lit(1.0)))
     placed = open_.join(known, ["region", "row"], "left").join(sizes, "region").withColumn("distances", distance)
-    cells = F.filter(F.transform("distances", lambda d, i: F.when(d <= F.array_min("distances") + reach, i)), F.isnotnull)
-    placed = stored(placed.select("region", "row", "doc_id", "shingles", "weight", cells.alias("cells")), "placed")
+    # The pivot before all others shares nothing with any document.  Of two linked documents in different
+    # regions one is copied, to the earlier region, so documents far from every pivot need no copies.
+    distances = F.concat(F.array(F.lit(1.0)), "distances")
+    least = F.array_min("distances_")
+    home = F.array_position("distances_", least) - 1
+    cells = F.filter(F.transform("distances_", lambda d, i: F.when((i == home) | ((i < home) & (d <= least + reach)), i)), F.isnotnull)
+    placed = stored(placed.withColumn("distances_", distances).select("region", "row", "doc_id", "shingles", "weight", cells.alias("cells")), "placed")
     per_cell = placed.select("region", "weight", F.size("shingles").alias("n"), F.explode("cells").alias("cell")).groupBy("region", "weight", "cell").agg(F.sum("n").alias("n"))
     judged = per_cell.groupBy("region", "weight").agg(F.sum("n").alias("copied"), F.max("n").alias("largest"))
     divided = (F.col("copied") <= 3 * F.col("weight")) & (F.col("largest") <= 0.8 * F.col("weight")) & F.lit(not last)
