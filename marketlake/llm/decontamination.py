@@ -29,12 +29,17 @@ MAX_SENT_SHINGLES = 1_000_000
 
 # Scripts that put no spaces between words: each of their characters is a word.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-BETWEEN = rf"[^\p{{L}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"
+BETWEEN = r"[^\p{L}\p{N}]+"
 
 
 def _word_hashes(text: Column) -> Column:
     """Hashes of the words, which are runs of letters and digits in any case."""
-    return F.transform(F.array_remove(F.split(F.lower(text), BETWEEN), ""), lambda w: F.xxhash64(w))
+
+    def split(lower: Column) -> Column:
+        # Looking around each character is slow, so only texts with such scripts are split that way.
+        return F.when(lower.rlike(UNSPACED), F.split(lower, rf"{BETWEEN}|(?<={UNSPACED})|(?={UNSPACED})")).otherwise(F.split(lower, BETWEEN))
+
+    return F.transform(F.array_remove(bind(F.lower(text), split), ""), lambda w: F.xxhash64(w))
 
 
 def _shingles(hashes: Column) -> Column:
