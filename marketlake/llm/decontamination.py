@@ -27,8 +27,9 @@ RADIUS = 11
 MAX_SENT_SHINGLES = 1_000_000
 
 
-# Scripts that put no spaces between words: each of their characters is a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Scripts that put no spaces between words: each of their characters is a word.  In order: Thai and Lao,
+# Burmese, Khmer, Japanese syllables, and Chinese characters in four ranges.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 BETWEEN = r"[^\p{L}\p{N}]+"
 
 
