@@ -186,3 +186,33 @@ def file_stats(landed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.count_if(is_corrupt(F.col("body"))).alias("corrupt_files"),
     )
+
+
+def reconcile_loads(landed: DataFrame, expected: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per file: rows that it should have given, rows loaded from it, and how many of each have no equal partner.
+
+    ``expected`` (decoded from ``landed``) and ``loaded`` hold ``object_key`` and
+    the values of silver rows.  Repeated rows need as many partners.  Files
+    found on one side only, or without rows, are listed too.
+    """
+    values = ["coin_id", "symbol", "name", "price_usd", "market_cap_usd", "volume_24h"]
+
+    def side(rows: DataFrame, is_expected: int, is_loaded: int) -> DataFrame:
+        return rows.select("object_key", *values, F.lit(is_expected).alias("_expected"), F.lit(is_loaded).alias("_loaded"))
+
+    # Equal rows are counted, not paired, so a row repeated very often is one group that is summed up before the shuffle.
+    files = landed.select("object_key", *(F.lit(None).cast(expected.schema[c].dataType).alias(c) for c in values))
+    counts = (
+        side(expected, 1, 0)
+        .unionByName(side(loaded, 0, 1))
+        .unionByName(side(files, 0, 0))
+        .groupBy("object_key", *values)
+        .agg(F.sum("_expected").alias("_expected"), F.sum("_loaded").alias("_loaded"))
+    )
+    surplus = F.col("_expected") - F.col("_loaded")
+    return counts.groupBy("object_key").agg(
+        F.sum("_expected").alias("expected_rows"),
+        F.sum("_loaded").alias("loaded_rows"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
+    )

@@ -1,4 +1,4 @@
-"""How assets move: with the market as a whole, and from one day to the next."""
+"""How assets move: as one market, with the market as a whole, and from one day to the next."""
 
 from __future__ import annotations
 
@@ -106,3 +106,64 @@ def price_forecast(prices: DataFrame, test_days: int = 30) -> DataFrame:
         .join(F.broadcast(fitted), "forecast_date")
         .select("coin_id", "forecast_date", F.col("price").alias("last_price"), "actual_price", predicted.alias("predicted_price"))
     )
+
+
+def market_index(prices: DataFrame, n: int = 100) -> DataFrame:
+    """One row per snapshot date: the level of an index of the ``n`` largest assets, and how many it holds.
+
+    The first snapshot date of a month renews the members, weighted by their
+    caps.  Until the next renewal date, and on it, the level follows the weighted
+    mean of their price changes since then; a member without a price keeps its
+    last one.  The index starts at 100 and stays where it is without members.
+    """
+
+    def best(column: str) -> Column:
+        return F.nanvl(F.col(column), F.lit(None).cast("double")).desc_nulls_last()
+
+    latest = Window.partitionBy("coin_id", "snapshot_date").orderBy(
+        F.col("snapshot_ts").desc(), F.col("processed_at").desc(), best("price_usd"), best("market_cap_usd")
+    )
+    daily = (
+        prices.where(F.col("coin_id").isNotNull())
+        .withColumn("_rn", F.row_number().over(latest))
+        .where("_rn = 1")
+        .select("coin_id", "snapshot_date", _usable(F.col("price_usd")).alias("price"), _usable(F.col("market_cap_usd")).alias("cap"))
+    )
+    # One row per calendar day at most: a small table, in one task.
+    in_order = Window.orderBy("snapshot_date")
+    renewed = F.min("snapshot_date").over(Window.partitionBy(F.trunc("snapshot_date", "month")))
+    calendar = prices.select("snapshot_date").distinct().withColumn("renewed", renewed)
+    # A renewal date is itself measured with the members before it.
+    calendar = calendar.withColumn("base", F.lag("renewed").over(in_order))
+    renewals = calendar.where("snapshot_date = renewed").select("snapshot_date")
+
+    largest = Window.partitionBy("snapshot_date").orderBy(F.col("cap").desc(), F.col("coin_id"))
+    members = (
+        daily.join(F.broadcast(renewals), "snapshot_date")
+        .where("price IS NOT NULL AND cap IS NOT NULL")
+        .withColumn("_rn", F.row_number().over(largest))
+        .where(F.col("_rn") <= n)
+        .select(F.col("snapshot_date").alias("base"), "coin_id", F.col("price").alias("base_price"), "cap")
+    )
+    held = members.join(F.broadcast(calendar.select("base", "snapshot_date")), "base")
+    so_far = Window.partitionBy("base", "coin_id").orderBy("snapshot_date")
+    change = F.coalesce(F.last("price", ignorenulls=True).over(so_far), F.col("base_price")) / F.col("base_price")
+    changes = (
+        held.join(daily.select("coin_id", "snapshot_date", "price"), ["coin_id", "snapshot_date"], "left")
+        .withColumn("change", change)
+        .groupBy("snapshot_date")
+        .agg((F.sum(F.col("change") * F.col("cap")) / F.sum("cap")).alias("change"))
+    )
+    sizes = members.groupBy(F.col("base").alias("renewed")).agg(F.count(F.lit(1)).alias("n_members"))
+    # The changes at all earlier renewal dates lead to the level of the last one.
+    chain = F.product(F.when(F.col("snapshot_date") == F.col("renewed"), F.col("change"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        calendar.join(changes, "snapshot_date", "left")
+        .join(sizes, "renewed", "left")
+        .withColumn("change", F.coalesce("change", F.lit(1.0)))
+        .select(
+            "snapshot_date",
+            (100 * F.coalesce(chain, F.lit(1.0)) * F.col("change")).alias("index_level"),
+            F.coalesce("n_members", F.lit(0)).cast("long").alias("n_members"),
+        )
+    )

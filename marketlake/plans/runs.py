@@ -90,6 +90,14 @@ def schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.schema_validation(read_fetch_files(spark, tables_dir))
 
 
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every landed file should have left in the loaded prices, and what it did."""
+    landed = read_fetch_files(spark, tables_dir)
+    decoded = bronze.bronze_rows(landed, keep=["object_key"], exact_numbers=False)
+    expected = silver.to_silver(decoded, instant_literal(RUN_AT), keep=["object_key"])
+    return audit.reconcile_loads(landed, expected, read_table(spark, tables_dir, "loaded_prices"))
+
+
 def batch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = read_fetch_files(spark, tables_dir)
     return audit.batch_check(bronze.bronze_rows(landed, keep=["object_key"], exact_numbers=False), landed)
@@ -446,6 +454,10 @@ def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.price_forecast(read_prices(spark, tables_dir))
 
 
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.market_index(read_prices(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- running state
 
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["price_history", "fetch_files", "trends_archive", "leaders_archive", "liquidity_archive", "longlist_history"]
+TABLES = ["price_history", "fetch_files", "trends_archive", "leaders_archive", "liquidity_archive", "longlist_history", "loaded_prices"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
