@@ -10,6 +10,7 @@ rate and a source's words come close to its target.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +20,10 @@ from marketlake.llm.text import free_name, text_of, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 # Size classes per doubling, and parts of a class: together they split a source over tasks.
+# There are more parts than the least number if these would hold more rows than a task should sort.
 CLASSES_PER_DOUBLING = 8
-PARTS = 64
+LEAST_PARTS = 64
+PART_ROWS = 100_000
 
 
 def source_targets(
@@ -85,17 +88,19 @@ def sample_copies(
     ``size`` is the number of words (0 for a NULL text), ``copies`` how often
     the mix emits the document.  No document is emitted more than ``most``
     times, rounded up; an empty one adds no words.  The same rows, seed and
-    weights give the same copies.  Columns of ``docs`` that have one of the new
-    names are replaced.
+    weights give the same copies, also where documents share an id or have none.
+    Columns of ``docs`` that have one of the new names are replaced.
     """
     docs = docs.drop(*({"size", "source_size", "target", "copies"} - {key, text, source}))
     name, part, step, rank, before = (free_name(docs, n) for n in ("_src", "_part", "_class", "_rank", "_before"))
+    parts = max(LEAST_PARTS, math.ceil(docs.count() / PART_ROWS))
+    own_hash = F.xxhash64(F.col(key), F.col(text))
     sized = docs.withColumn("size", word_count(text_of(text))).withColumns(
         {
             # NULL is a source of its own, unlike any text.
             name: F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")),
             step: F.floor(F.log2(F.col("size") + 1) * CLASSES_PER_DOUBLING),
-            part: F.pmod(F.xxhash64(F.col(key)), F.lit(PARTS)),
+            part: F.pmod(own_hash, F.lit(parts)),
         }
     )
     groups = sized.groupBy(name, step, part).agg(F.count(F.lit(1)).alias("_n"), F.sum("size").alias("size"))
@@ -104,7 +109,7 @@ def sample_copies(
     line = Window.partitionBy(name).orderBy(step, part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = groups.select(name, step, part, F.coalesce(F.sum("_n").over(line), F.lit(0)).alias(before))
     placed = offsets.join(targets.select(F.coalesce("source", F.lit("")).alias(name), "source_size", "target"), name)
-    own = Window.partitionBy(name, step, part).orderBy("size", key)
+    own = Window.partitionBy(name, step, part).orderBy("size", key, own_hash)
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     at = F.col(before) + F.col(rank)
     start = _offset(F.col(name), seed)

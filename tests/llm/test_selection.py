@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import url_filter
+from marketlake.llm import mixing, url_filter
 from marketlake.llm.decontamination import RADIUS, benchmark_matches, drop_contaminated
 from marketlake.llm.lm_scoring import score_documents, train_models
 from marketlake.llm.mixing import mix, sample_copies, source_targets
@@ -62,6 +62,25 @@ def test_targets_stop_at_the_cap_and_share_the_rest(spark):
     assert found == pytest.approx({"a": 20.0, "b": 172.0, "c": 86.0, "d": 0.0, None: 172.0})
 
 
+def test_every_document_gets_its_expected_copies(spark, monkeypatch):
+    # So few rows a part that sources are split far beyond the least number of parts.
+    monkeypatch.setattr(mixing, "LEAST_PARTS", 1)
+    monkeypatch.setattr(mixing, "PART_ROWS", 5)
+    rows = [(i // 2 if i % 3 else None, f"{'word ' * (i % 7)}{i}", "hot" if i % 3 else None) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    per_source = {}
+    for r in sample_copies(docs).collect():
+        per_source.setdefault(r.source, []).append(r)
+    assert {s: len(found) for s, found in per_source.items()} == {"hot": 200, None: 100}
+    for found in per_source.values():
+        rate = found[0].target / found[0].source_size
+        assert {r.copies for r in found} <= {math.floor(rate), math.ceil(rate)}
+        assert abs(sum(r.copies for r in found) - rate * len(found)) < 1
+    # Documents that share an id and a size, or have no id, are still taken alike in every run.
+    again = sample_copies(docs.repartition(5))
+    assert sorted(map(str, again.collect())) == sorted(str(r) for found in per_source.values() for r in found)
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, rng.choice([1, 5, 40, 90])), f"s{i % 3}", 7) for i in range(3000)] + [(9001, None, None, 7), (9002, "", "s1", 7)]
