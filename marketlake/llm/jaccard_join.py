@@ -35,6 +35,8 @@ PIVOTS = 8
 MAX_DIVISIONS = 6
 # Within a task, pivots divide regions of more documents than this.
 CELL = 16
+# Words of 64 bits in the table that marks the texts with partners: 16 million bits.
+MARKED_SLOTS = 1 << 18
 
 
 def _word_hashes(text: Column) -> Column:
@@ -243,21 +245,36 @@ def _joined(percent: int):
     return run
 
 
-def _related(signed: DataFrame) -> DataFrame:
-    """Groups of documents that may be linked: (doc_id, region)."""
-    rows = signed.select("doc_id", F.inline("bands")).select("doc_id", "need", F.explode("signatures").alias("signature"))
-    # Written, so that the join can split a signature that very many documents have.
-    shared = stored(
-        rows.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("signature"), "shared-signatures"
-    )
-    met = stored(rows.join(shared, "signature"), "met-signatures")
+def _related(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups of sets that may be linked: (doc_id, region); ``doc_id`` is the set's number."""
+    # Most signatures belong to one set only.  They are by far the most rows, so they
+    # move just once, each with 64 of the 128 bits that name its set.
+    rows = signed.select("a", F.inline("bands")).select("a", "need", F.explode("signatures").alias("signature"))
+    same = Window.partitionBy("signature")
+    several = rows.withColumn("least", F.min("a").over(same)).withColumn("most", F.max("a").over(same)).filter("least != most")
+    named = stored(several.select("a", "need", "signature").distinct(), "shared-signatures")
+    met = stored(named.join(classes.select("a", F.col("number").alias("doc_id")), "a").select("doc_id", "need", "signature"), "met-signatures")
     enough = met.groupBy("doc_id", "need").agg(F.count(F.lit(1)).alias("n")).filter("n >= need").select("doc_id").distinct()
     met = stored(met.join(enough, "doc_id").select("doc_id", "signature"), "partners")
+    # Written, so that the join can split a signature that very many sets have.
     hubs = stored(met.groupBy("signature").agg(F.min("doc_id").alias("hub")), "signature-hubs")
     edges = met.join(hubs, "signature").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     return connected_components(edges).select(F.col("id").alias("doc_id"), F.col("component").alias("region"))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, column: str = "version") -> DataFrame:
+    """``rows`` without most of those whose hash in ``column`` is not among the ``wanted`` ones; no wanted row is lost.
+
+    The hashes are marked in a table of bits of bounded size, which every task
+    gets, so that the others' texts need not be moved for a join.
+    """
+    slot = F.pmod(F.col(column), F.lit(MARKED_SLOTS))
+    bit = F.pmod(F.shiftrightunsigned(column, 32), F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = wanted.select(slot.alias("slot_"), one.alias("mark_")).groupBy("slot_").agg(F.bit_or("mark_").alias("marks_"))
+    return rows.join(F.broadcast(marks), slot == F.col("slot_")).filter(F.getbit("marks_", bit) == 1).select(*rows.columns)
+
+
 def _divided(large: DataFrame, percent: int, limit: int, pivots: int, last: bool) -> tuple[DataFrame, DataFrame]:
     """Divides regions by pivots: (links to pivots, documents of the new regions with ``whole`` set where they are final).
 
@@ -337,11 +354,10 @@ def jaccard_components(
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "version"))
     classes = signed.filter("n > 0").groupBy("a", "b").agg(least.alias("row")).select("a", "b", F.col("row.doc_id").alias("first"), F.col("row.version").alias("of"))
     classes = stored(classes.withColumn("number", F.monotonically_increasing_id()), "equal-sets")
-    one = signed.join(classes, ["a", "b"]).filter(F.col("doc_id").eqNullSafe(F.col("first")) & (F.col("version") == F.col("of"))).dropDuplicates(["a", "b"])
-    regions = stored(_related(one.select(F.col("number").alias("doc_id"), "bands")), "relatives")
+    regions = stored(_related(signed, classes), "relatives")
     placed = stored(regions.join(classes, regions["doc_id"] == classes["number"]).select("number", "region", F.col("first").alias("doc_id"), F.col("of").alias("version")), "placed-sets")
 
-    sets = worded.join(placed, ["doc_id", "version"]).select("region", F.col("number").alias("doc_id"), _word_hashes(F.col("text")).alias("hashes"))
+    sets = _likely(worded, placed).join(placed, ["doc_id", "version"]).select("region", F.col("number").alias("doc_id"), _word_hashes(F.col("text")).alias("hashes"))
     # Rows are numbered, as equal ones can occur more than once.
     numbered = sets.mapInArrow(_sets(shingle), "region long, doc_id long, shingles array<long>").withColumn("row", F.monotonically_increasing_id())
     parts = stored(numbered, "region-sets").withColumn("whole", F.lit(False))

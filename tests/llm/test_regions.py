@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm import jaccard_join
 
@@ -35,3 +36,12 @@ def test_few_sets_are_left_to_compare(monkeypatch):
     sets, edges = made(np.random.default_rng(1), 30, 10)
     jaccard_join.region_roots(sets, edges, 80)
     assert sizes and max(sizes) < 150
+
+
+def test_texts_without_partners_are_left_out_before_they_move(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("version"))
+    wanted = rows.filter("id % 100 = 0")
+    likely = jaccard_join._likely(rows, wanted)
+    assert likely.columns == rows.columns
+    assert wanted.join(likely, ["id", "version"], "left_anti").isEmpty()
+    assert likely.count() < 400
