@@ -8,6 +8,7 @@ import unicodedata
 import numpy as np
 import pytest
 
+from marketlake.operators import comovement
 from marketlake.operators.comovement import co_movers
 from marketlake.operators.relisting import relisted_assets
 from marketlake.plans import runs
@@ -111,6 +112,22 @@ def test_pairs_that_move_together_are_found(spark, data_root, dataset):
         assert days == expected[pair][0] and correlation == pytest.approx(expected[pair][1], abs=1e-9)
 
 
+@pytest.mark.parametrize("cells", [comovement.BLOCK_CELLS, 200])
+def test_pairs_with_few_returns_at_a_time_are_found(spark, monkeypatch, cells):
+    # Made-up assets with prices on four days of every ten; each two neighbours move together.
+    monkeypatch.setattr(comovement, "BLOCK_CELLS", cells)
+    rng, rows = np.random.default_rng(3), []
+    for pair in range(12):
+        moves = rng.normal(0, 0.05, 100)
+        for side in "ab":
+            prices = np.exp(np.cumsum(moves + rng.normal(0, 0.002, 100)))
+            rows += [(f"{pair}{side}", "s", "n", float(prices[d]), 1.0, dt.datetime(2026, 1, 1) + dt.timedelta(days=d)) for d in range(100) if d % 10 < 4]
+    history = spark.createDataFrame(rows, SCHEMA)
+    expected = plain_co_movers(history.collect())
+    found = {(r.coin_id_a, r.coin_id_b): (r.n_days, pytest.approx(r.correlation, abs=1e-9)) for r in co_movers(history).collect()}
+    assert found == expected and len(found) >= 12
+
+
 def test_an_empty_list(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert relisted_assets(none).count() == 0 and co_movers(none).count() == 0
