@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from marketlake.operators.bronze import bronze_rows
 from marketlake.plans import runs
+from marketlake.sources import landing
 from marketlake.sources.landing import read_landing_day
 from tests import bodies
 from tests.compare import duck, same_rows
@@ -33,6 +34,41 @@ def test_bronze_landing_round_trip(spark, data_root, dataset):
     assert any(r.snapshot_ts.microsecond for r in got), "microseconds must survive the round trip"
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_every_fetch_gets_one_new_file_and_no_folder(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(landing, "_mounted_folder", lambda *_: None)
+    # Fetches made up for the test: 20 a day, of two assets each, with names that are no plain file names.
+    bodies_by_key = {
+        f"raw/2026/01/0{day}/_page: é%{n}_0304{n:02d}000007.json": f'[{{"id": "a\\n{n}", "current_price": 1.50}}, {{"id": null}}]'
+        for day in (2, 3)
+        for n in range(20)
+    }
+    landed = spark.createDataFrame(list(bodies_by_key.items()), "object_key string, body string")
+    root = str(tmp_path / "landing zone")
+    for load in (1, 2):
+        landing.land_records(bronze_rows(landed, keep=["object_key"]), root)
+        for day in (2, 3):
+            files, folders = [], 0
+            for folder, _, names in os.walk(f"{root}/raw/2026/01/0{day}"):
+                folders += 1
+                files += [os.path.join(folder, n) for n in names if n[0] not in "._"]
+            assert len(files) == 20 * load
+            assert folders <= 1 + load, "listing a day must not take longer with every fetch"
+            for file in files:
+                with open(file, encoding="utf-8") as lines:
+                    first, second = map(json.loads, lines)
+                assert first["snapshot_ts"] == second["snapshot_ts"] and (first["current_price"], second["id"]) == ("1.50", None)
+    got = landing.read_landed_records(spark, landing.landed_record_folders(root)).collect()
+    expected = [
+        [fetch_ts(key), id_, None, None, price, None, None]
+        for key in bodies_by_key
+        for id_, price in [(json.loads(bodies_by_key[key])[0]["id"], "1.50"), (None, None)]
+    ]
+    ok, why = same_rows(got, expected * 2)
+    assert ok, why
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_silver_backfill_report(spark, data_root, dataset):
     tables = os.path.join(data_root, dataset)
